@@ -17,7 +17,12 @@ REPORT_COLUMNS = ["airline_code", "airline_name", "airport_code", "airport_name"
 def flag_cancelled(flights: DataFrame) -> DataFrame:
     """``(airline, origin_airport, cancelled_flag)`` with a 0/1 flag per flight."""
     return flights.select("airline", "origin_airport",
-                          cancelled_flag(F.col("cancelled")).alias("cancelled_flag"))
+                          cancelled_flag(_flag_text(flights)).alias("cancelled_flag"))
+
+
+def rates_from_counts(counts: DataFrame) -> DataFrame:
+    """Add ``cancel_rate`` to per-(airline, airport) ``cancelled`` and ``total`` counts."""
+    return counts.withColumn("cancel_rate", F.col("cancelled").cast("double") / F.col("total"))
 
 
 def _rates(keyed: DataFrame) -> DataFrame:
@@ -27,11 +32,17 @@ def _rates(keyed: DataFrame) -> DataFrame:
             .withColumn("cancel_rate", F.col("cancelled").cast("double") / F.col("total")))
 
 
+def _flag_text(flights: DataFrame):
+    # A flag column typed on read is judged by its text form ('1', '0').
+    c = F.col("cancelled")
+    return c if dict(flights.dtypes).get("cancelled") == "string" else c.cast("string")
+
+
 def cancellation_rates(flights: DataFrame) -> DataFrame:
     """Cancelled and total flights and their ratio per (airline, origin) as written."""
     return _rates(flights.select(F.col("airline").alias("airline_code"),
                                  F.col("origin_airport").alias("airport_code"),
-                                 cancelled_flag(F.col("cancelled")).alias("_flag")))
+                                 cancelled_flag(_flag_text(flights)).alias("_flag")))
 
 
 def line_cancellation_rates(lines: DataFrame) -> DataFrame:
