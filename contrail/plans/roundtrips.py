@@ -19,7 +19,7 @@ from contrail.plans import jobs, reports
 from contrail.schemas import NESTED_AIRLINE
 from contrail.session import fresh_dir
 from contrail.sources.catalog import save_result_table as save_table
-from contrail.sources.files import CSV_READ_OPTIONS, read_delay_results as read_results
+from contrail.sources.files import ROUND_TRIP_READ_OPTIONS, read_delay_results as read_results
 from contrail.sources.sinks import write_csv as csv_sink
 from contrail.sources.sinks import write_json_document as document_sink
 from contrail.sources.sinks import write_json_lines as json_sink
@@ -31,7 +31,7 @@ DEFAULT_RUN_TIME = datetime(2026, 3, 4, 12, 0, 0)
 
 def _read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str,
                     header: bool) -> DataFrame:
-    return (spark.read.options(**CSV_READ_OPTIONS)
+    return (spark.read.options(**ROUND_TRIP_READ_OPTIONS)
             .option("header", "true" if header else "false")
             .option("sep", sep)
             .schema(schema)
