@@ -28,7 +28,12 @@ def _type_of(v: Column, path: str) -> Column:
 
 
 def is_json_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(_type_of(v, path).startswith("OBJECT"), F.lit(False))
+    """Whether the member at ``path`` is a JSON object.
+
+    Casting to an empty struct succeeds exactly for objects and, unlike
+    ``schema_of_variant``, never renders the object's members.
+    """
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
 def is_json_number(v: Column, path: str) -> Column:
@@ -57,9 +62,10 @@ def message_status(v: Column) -> Column:
     """'unparseable', 'missing_field', 'bad_type' or 'ok' for a parsed message.
 
     A message is usable for the price list when ``data`` is an object holding a
-    numeric ``price`` and a string ``id_str``.
+    numeric ``price`` and a string ``id_str``.  A ``data`` member can only be
+    found in an object, so the check of ``data`` covers the whole message.
     """
-    data_ok = is_json_object(v, "$") & is_json_object(v, "$.data")
+    data_ok = is_json_object(v, "$.data")
     has_fields = _member(v, "$.data.price").isNotNull() & _member(v, "$.data.id_str").isNotNull()
     typed = is_json_number(v, "$.data.price") & is_json_string(v, "$.data.id_str")
     return (F.when(v.isNull(), F.lit("unparseable"))

@@ -13,6 +13,21 @@ from contrail.functions.text import INTEGER_PATTERN
 TRADE_KEYS = ["kafka_partition", "kafka_offset"]
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Round-robin a batch whose scan yields fewer partitions than the session has cores.
+
+    Parsing JSON costs far more per row than moving the raw text, so a feed
+    landed as a single large file is spread before parsing.  A stream, or an
+    input that already has enough splits, is returned unchanged (no shuffle).
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def _keys(messages: DataFrame) -> list[str]:
     return [c for c in TRADE_KEYS if c in messages.columns]
 
@@ -33,6 +48,21 @@ def trade_columns(v, value):
     ]
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Keys, the message text and its VARIANT ``_v``, parsed once per message."""
+    return spread(messages).select(*_keys(messages), F.col("value"),
+                                   parse_message("value").alias("_v"))
+
+
+def _keep(condition, *columns) -> list:
+    """``inline`` of a one-row array when ``condition`` holds, else of nothing.
+
+    Dropping rows this way, rather than with a filter, keeps the parse in a
+    single projection: a filter would be pushed below it and parse again.
+    """
+    return [F.inline(F.when(condition, F.array(F.struct(*columns))))]
+
+
 def parse_trades(messages: DataFrame) -> DataFrame:
     """Typed trades from strict-JSON messages whose ``data`` is an object.
 
@@ -41,30 +71,28 @@ def parse_trades(messages: DataFrame) -> DataFrame:
     of nulls.  Works on a batch or a stream.
     """
     keys = _keys(messages)
-    parsed = messages.select(*keys, F.col("value"), parse_message("value").alias("_v"))
     v = F.col("_v")
-    return (parsed.where(is_json_object(v, "$") & is_json_object(v, "$.data"))
-            .select(*keys, *trade_columns(v, F.col("value"))))
+    return _parsed(messages).select(
+        *_keep(is_json_object(v, "$.data"), *keys, *trade_columns(v, F.col("value"))))
 
 
 def validate_trades(messages: DataFrame) -> DataFrame:
     """Label each message 'ok', 'unparseable', 'missing_field' or 'bad_type'."""
     keys = _keys(messages)
     extra = [c for c in messages.columns if c not in keys and c != "value"]
-    return messages.select(*keys, *extra, "value",
-                           message_status(parse_message("value")).alias("status"))
+    parsed = spread(messages).select(*keys, *extra, "value", parse_message("value").alias("_v"))
+    return parsed.select(*keys, *extra, "value", message_status(F.col("_v")).alias("status"))
 
 
 def valid_candidates(messages: DataFrame) -> DataFrame:
     """Messages labelled 'ok' as price-list candidates ``(id, price, message)``."""
     v = F.col("_v")
     keys = _keys(messages)
-    return (messages.select(*keys, F.col("value"), parse_message("value").alias("_v"))
-            .where(message_status(v) == "ok")
-            .select(*keys,
-                    F.try_variant_get(v, "$.data.id_str", "string").alias("id"),
-                    F.try_variant_get(v, "$.data.price", "double").alias("price"),
-                    F.col("value").alias("message")))
+    return _parsed(messages).select(*_keep(
+        message_status(v) == "ok", *keys,
+        F.try_variant_get(v, "$.data.id_str", "string").alias("id"),
+        F.try_variant_get(v, "$.data.price", "double").alias("price"),
+        F.col("value").alias("message")))
 
 
 def trade_status_counts(messages: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def normalise(value):
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        # Ten significant digits: sums of doubles depend on the order of addition.
+        return None if math.isnan(value) else float(f"{value:.10g}")
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if getattr(value, "tzinfo", None) is not None:
