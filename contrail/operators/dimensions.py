@@ -5,15 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows;
-# beyond it the join stays a shuffle join (which adaptive execution may still
-# turn into a broadcast once it has measured the real size).
+# A lookup is broadcast only when it is proven to hold at most this many rows
+# and this many bytes of column data; beyond either bound the join stays a
+# shuffle join (which adaptive execution may still turn into a broadcast once
+# it has measured the real size).
 MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if a bounded count proves it small, else leave it."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _payload_bytes(df: DataFrame):
+    """Bytes of column data of each row: text by its UTF-8 length, others by width."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(max(field.dataType.defaultSize(), 1)))
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return total.cast("long")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if a bounded scan proves it small, else leave it.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the lookup turns out to be large.
+    """
+    probe = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(_payload_bytes(df)), F.lit(0)).alias("bytes"))
+             .first())
+    if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes:
         return F.broadcast(df)
     return df
 

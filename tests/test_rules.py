@@ -123,3 +123,15 @@ def test_positional_fields_keep_ragged_lines(spark):
 def test_line_status_fields_count(spark):
     lines = spark.createDataFrame([("",), ("a,b,",)], "line string")
     assert [r.fields for r in D.line_delay_status(lines).collect()] == [1, 3]
+
+
+def test_broadcast_only_behind_a_size_bound(spark):
+    small = spark.createDataFrame([("AA", "American"), ("AS", "Alaska")], "code string, name string")
+
+    def hinted(df) -> bool:
+        text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
+        return "strategy=broadcast" in text
+
+    assert hinted(M.bounded_broadcast(small))
+    assert not hinted(M.bounded_broadcast(small, max_rows=1))
+    assert not hinted(M.bounded_broadcast(small, max_bytes=10))
