@@ -22,10 +22,10 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="contrail", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
 
-    def job(name, *args, **help_text):
-        s = sub.add_parser(name, help=help_text.get("help"))
+    def job(name: str, *args: str, help: str) -> argparse.ArgumentParser:
+        s = sub.add_parser(name, help=help)
         for a in args:
-            s.add_argument(f"--{a}", required=a not in ("profile", "mode", "n"))
+            s.add_argument(f"--{a}", required=a not in ("profile", "n"))
         s.add_argument("--mode", default="errorifexists")
         return s
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.messages import (
@@ -32,7 +32,7 @@ def _keys(messages: DataFrame) -> list[str]:
     return [c for c in TRADE_KEYS if c in messages.columns]
 
 
-def trade_columns(v, value):
+def trade_columns(v: Column, value: Column) -> list[Column]:
     """Typed trade fields of a parsed message ``v`` whose text is ``value``."""
     when_text = json_text(v, "$.data.datetime")
     seconds = F.when(when_text.rlike(INTEGER_PATTERN), when_text.try_cast("long"))
@@ -125,7 +125,8 @@ def top_trades(trades: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "id", "price", "message"))
 
 
-def window_aggregates(duration: str):
+def window_aggregates() -> list[Column]:
+    """Priced trades, their unweighted mean price and total sales of a window."""
     return [F.count("price").alias("trade_count"),
             F.avg("price").alias("avg_price"),
             F.sum("sales").alias("sales_total")]
@@ -138,7 +139,7 @@ def trade_window_stats(trades: DataFrame, duration: str = "1 minute") -> DataFra
     """
     return (trades.where(F.col("event_time").isNotNull())
             .groupBy(F.window("event_time", duration).alias("window"))
-            .agg(*window_aggregates(duration))
+            .agg(*window_aggregates())
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "trade_count", "avg_price", "sales_total"))

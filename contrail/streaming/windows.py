@@ -20,7 +20,7 @@ def finalized_trade_windows(trades: DataFrame, duration: str = "1 minute",
     return (trades.where(F.col("event_time").isNotNull())
             .withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", duration).alias("window"))
-            .agg(*window_aggregates(duration)))
+            .agg(*window_aggregates()))
 
 
 def running_trade_windows(trades: DataFrame, duration: str = "1 minute") -> DataFrame:
@@ -30,7 +30,7 @@ def running_trade_windows(trades: DataFrame, duration: str = "1 minute") -> Data
     """
     return (trades.where(F.col("event_time").isNotNull())
             .groupBy(F.window("event_time", duration).alias("window"))
-            .agg(*window_aggregates(duration)))
+            .agg(*window_aggregates()))
 
 
 def window_file_layout(windows: DataFrame) -> DataFrame:
