@@ -95,6 +95,24 @@ def valid_candidates(messages: DataFrame) -> DataFrame:
         F.col("value").alias("message")))
 
 
+def price_candidates(messages: DataFrame) -> DataFrame:
+    """Every message with its ``status``; ``id`` and ``price`` are set only when 'ok'.
+
+    Unlike ``valid_candidates`` nothing is dropped, so a consumer can count
+    the skipped messages in the same pass that ranks the valid ones.
+    """
+    v = F.col("_v")
+    keys = _keys(messages)
+    ok = F.col("status") == "ok"
+    labelled = _parsed(messages).select(*keys, F.col("value"), v,
+                                        message_status(v).alias("status"))
+    return labelled.select(
+        *keys, "status",
+        F.when(ok, F.try_variant_get(v, "$.data.id_str", "string")).alias("id"),
+        F.when(ok, F.try_variant_get(v, "$.data.price", "double")).alias("price"),
+        F.col("value").alias("message"))
+
+
 def trade_status_counts(messages: DataFrame) -> DataFrame:
     """Messages per (partition, status) with the first and last broker time."""
     return (validate_trades(messages)

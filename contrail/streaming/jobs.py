@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.operators.trades import valid_candidates
+from contrail.operators.trades import price_candidates
 from contrail.streaming.leaderboard import board_updater, price_list
 from contrail.streaming.sources import read_trade_stream
 from contrail.streaming.windows import trade_windows_from_messages, window_file_layout
@@ -80,9 +80,10 @@ def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path:
     return _trigger(writer, trigger, available_now).start()
 
 
-def show_price_list(board: DataFrame, batch_id: int) -> None:
+def show_price_list(board: DataFrame, batch_id: int, counts: dict | None = None) -> None:
     """Print the list cheapest first with prices to two decimals."""
-    print(f"top prices after batch {batch_id}:")
+    skipped = f", {counts['skipped']} of {counts['messages']} messages skipped" if counts else ""
+    print(f"top prices after batch {batch_id}{skipped}:")
     price_list(board).orderBy("position").show(truncate=False)
 
 
@@ -90,16 +91,17 @@ def top_price_job(spark: SparkSession, source: str, board_path: str, checkpoint:
                   k: int = 10, kind: str = "files", starting: str = "earliest",
                   trigger: str | None = None, available_now: bool = False,
                   max_files_per_trigger: int | None = None,
-                  on_update: Callable[[DataFrame, int], None] | None = show_price_list,
+                  on_update: Callable[[DataFrame, int, dict], None] | None = show_price_list,
                   **source_options: str) -> StreamingQuery:
     """Running list of the ``k`` dearest valid orders, kept across restarts.
 
     Invalid messages (not strict JSON, no object ``data``, a price that is not a
-    number or an id that is not text) are skipped and never stop the job.
+    number or an id that is not text) are skipped, counted per micro-batch
+    below ``<board_path>/_counts`` and never stop the job.
     """
     messages = read_trade_stream(spark, source, kind=kind, starting=starting,
                                  max_files_per_trigger=max_files_per_trigger, **source_options)
-    candidates = valid_candidates(messages)
+    candidates = price_candidates(messages)
     writer = (candidates.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(board_updater(board_path, k, on_update)))

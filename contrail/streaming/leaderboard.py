@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,30 @@ def best_k(candidates: DataFrame, k: int) -> DataFrame:
             .select("rank", "id", "price", "message"))
 
 
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("skipped", T.LongType()),
+])
+
+
 def board_version(board: str, batch_id: int) -> str:
     return f"{board.rstrip('/')}/batch={batch_id}"
 
 
+def counts_version(board: str, batch_id: int) -> str:
+    # A leading underscore keeps the counts out of readers of the list itself.
+    return f"{board.rstrip('/')}/_counts/batch={batch_id}"
+
+
+def skipped_messages(spark: SparkSession, board: str) -> DataFrame:
+    """Messages read and skipped as invalid, per micro-batch."""
+    path = f"{board.rstrip('/')}/_counts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.parquet(path).select("batch", "messages", "skipped")
+
+
 def read_board(spark: SparkSession, board: str, batch_id: int) -> DataFrame:
     """The list as it stood after micro-batch ``batch_id`` (empty if never written)."""
     path = board_version(board, batch_id)
@@ -62,20 +82,32 @@ def latest_board(spark: SparkSession, board: str) -> DataFrame:
 
 
 def board_updater(board: str, k: int = 10,
-                  on_update: Callable[[DataFrame, int], None] | None = None):
+                  on_update: Callable[[DataFrame, int, dict], None] | None = None):
     """A ``foreachBatch`` function that merges each micro-batch into the list.
 
-    ``on_update(list_df, batch_id)`` runs after each new version is written,
-    for example to print the current list.
+    The batch holds every message with its ``status`` (see
+    ``price_candidates``).  Valid messages are ranked and invalid ones only
+    counted, in one pass: the bounded sort puts valid rows first and the
+    filter runs on its k rows.  ``on_update(list_df, batch_id, counts)`` runs
+    after each new version is written, for example to print the current list.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        seen = Observation(f"top_prices_{batch_id}")
+        observed = batch.observe(seen, F.count(F.lit(1)).alias("messages"),
+                                 F.count_if(F.col("status") != "ok").alias("skipped"))
+        valid = F.col("status") == "ok"
+        fresh = (observed.orderBy(valid.desc(), *candidate_order()).limit(k)
+                 .where(valid).select("id", "price", "message"))
         previous = read_board(spark, board, batch_id - 1).select("id", "price", "message")
-        fresh = batch.select("id", "price", "message").orderBy(*candidate_order()).limit(k)
         merged = best_k(previous.unionByName(fresh), k)
         merged.coalesce(1).write.mode("overwrite").parquet(board_version(board, batch_id))
+        counts = {"messages": int(seen.get.get("messages", 0)),
+                  "skipped": int(seen.get.get("skipped", 0))}
+        (spark.createDataFrame([(batch_id, counts["messages"], counts["skipped"])], COUNTS_SCHEMA)
+         .coalesce(1).write.mode("overwrite").parquet(counts_version(board, batch_id)))
         if on_update is not None:
-            on_update(read_board(spark, board, batch_id), batch_id)
+            on_update(read_board(spark, board, batch_id), batch_id, counts)
     return update
 
 

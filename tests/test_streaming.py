@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from contrail.operators import trades as trade_ops
 from contrail.streaming import jobs
-from contrail.streaming.leaderboard import best_k, latest_board, price_list
+from contrail.streaming.leaderboard import best_k, latest_board, price_list, skipped_messages
 from contrail.streaming.sources import read_trade_stream
 
 WINDOWS = T.StructType([
@@ -126,6 +126,10 @@ def test_top_prices_across_restart(spark, scratch):
     expected = best_k(trade_ops.valid_candidates(msgs), 4).orderBy("rank")
     assert final.collect() == expected.collect()
     assert [r.id for r in final.collect()] == ["e", "z", "c", "b"]
+    counts = skipped_messages(spark, board).collect()
+    assert sorted(r.batch for r in counts) == [0, 1, 2, 3]
+    assert sum(r.skipped for r in counts) == 3
+    assert sum(r.messages for r in counts) == sum(len(b) for b in batches)
     shown = price_list(final).orderBy("position").collect()
     assert [(r.position, r.price_text) for r in shown] == [
         (1, "12.00"), (2, "12.00"), (3, "12.00"), (4, "13.00")]
