@@ -245,7 +245,8 @@ def run_cancellation_report_nested(spark: SparkSession, flights_path: str, airli
     try:
         report = cancel_ops.name_cancellations(rates, airlines, airports)
         rest, chosen = cancel_ops.split_by_airport(report, airport)
-        write_json_document(cancel_ops.nest_by_airline(rest), f"{output_path}/output.json", mode)
+        write_json_document(cancel_ops.nest_by_airline(rest), f"{output_path}/output.json", mode,
+                            bare_file=mode == "errorifexists")
         write_csv(chosen.select("airline_name", "airline_code", "airport_name", "airport_code",
                                 "cancel_rate"),
                   f"{output_path}/output_csv", header=False, single_file=True,

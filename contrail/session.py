@@ -55,3 +55,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one non-empty ``part-*`` file of ``folder`` to ``target``, then drop ``folder``.
+
+    Meant for a staging folder the caller has just written itself; ``target``
+    must not exist yet.
+    """
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    staged = Path(folder)
+    fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    dest = Path(target)
+    if fs.exists(dest):
+        raise FileExistsError(f"output already exists: {target}")
+    parts = [p for p in fs.globStatus(Path(folder.rstrip("/") + "/part-*")) if p.getLen() > 0]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one non-empty part file in {folder}, found {len(parts)}")
+    if not fs.rename(parts[0].getPath(), dest):
+        raise RuntimeError(f"could not move {parts[0].getPath()} to {target}")
+    fs.delete(staged, True)

@@ -80,7 +80,9 @@ def test_nested_cancellation_document(spark, landed):
     jobs.run_cancellation_report_nested(spark, f"{landed}/flights", f"{landed}/airlines",
                                         f"{landed}/airports", f"{landed}/nested",
                                         airport="Waco Regional Airport")
-    doc = json.loads("".join(_lines(f"{landed}/nested/output.json")))
+    assert os.path.isfile(f"{landed}/nested/output.json")
+    doc = json.loads(open(f"{landed}/nested/output.json", encoding="utf-8").read())
+    assert not [p for p in os.listdir(f"{landed}/nested") if "staging" in p]
     assert [a["code"] for a in doc["airlines"]] == ["AA", "XX"]
     assert doc["airlines"][0]["airports"] == [{"name": "Anchorage", "code": "ANC", "cancelRate": 0.5}]
     assert _lines(f"{landed}/nested/output_csv") == ["Alaska,AS,Waco Regional Airport,ACT,1.0"]
