@@ -125,7 +125,7 @@ def delay_top5_single_pass(spark: SparkSession, root: str) -> DataFrame:
 
 def single_pass_top(lines: DataFrame, airlines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` greatest distinct line means, listed ascending with a position."""
-    top = top_distinct_named(delay_ops.line_delay_means(lines), n)
+    top = top_distinct_named(delay_ops.line_delay_means(lines, header_token=None), n)
     named = dim_ops.lookup_name(top, airlines, "airline_code", "airline_name", default="null")
     return (named.withColumn("position", F.row_number().over(
                 Window.orderBy(F.col("avg_delay").asc())))
