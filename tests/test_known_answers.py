@@ -118,7 +118,7 @@ CANCEL_ROWS = ([("AA", "ANC", "0")] * 2 + [("AS", "ACT", "1")] + [("AS", "ANC",
                + [("US", "LAX", "0")])
 
 
-def test_cancellation_golden(spark, airlines, airports):
+def test_cancellation_known_answer(spark, airlines, airports):
     flights = flights_of(spark, CANCEL_ROWS, ["airline", "origin_airport", "cancelled"])
     rates = C.cancellation_rates(flights)
     report = C.name_cancellations(rates, airlines, airports)
@@ -156,7 +156,7 @@ def trade_messages(spark):
     return spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
 
 
-def test_trade_window_golden(spark):
+def test_trade_window_known_answer(spark):
     stats = T.trade_window_stats(T.parse_trades(trade_messages(spark))).collect()
     assert len(stats) == 1
     w = stats[0]
