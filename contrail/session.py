@@ -76,3 +76,19 @@ def publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
     if not fs.rename(parts[0].getPath(), dest):
         raise RuntimeError(f"could not move {parts[0].getPath()} to {target}")
     fs.delete(staged, True)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few bytes of UTF-8 text to ``path`` from the driver, replacing it.
+
+    For per-batch bookkeeping records, where a Spark job would cost more than
+    the record is worth.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -10,13 +10,14 @@ makes the update idempotent; source progress lives in the query checkpoint.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import path_exists
+from contrail.session import path_exists, write_small_text
 
 BOARD_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
@@ -51,7 +52,7 @@ def board_version(board: str, batch_id: int) -> str:
 
 def counts_version(board: str, batch_id: int) -> str:
     # A leading underscore keeps the counts out of readers of the list itself.
-    return f"{board.rstrip('/')}/_counts/batch={batch_id}"
+    return f"{board.rstrip('/')}/_counts/batch-{batch_id}.json"
 
 
 def skipped_messages(spark: SparkSession, board: str) -> DataFrame:
@@ -59,7 +60,7 @@ def skipped_messages(spark: SparkSession, board: str) -> DataFrame:
     path = f"{board.rstrip('/')}/_counts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(path).select("batch", "messages", "skipped")
+    return spark.read.schema(COUNTS_SCHEMA).json(path)
 
 
 def read_board(spark: SparkSession, board: str, batch_id: int) -> DataFrame:
@@ -104,8 +105,8 @@ def board_updater(board: str, k: int = 10,
         merged.coalesce(1).write.mode("overwrite").parquet(board_version(board, batch_id))
         counts = {"messages": int(seen.get.get("messages", 0)),
                   "skipped": int(seen.get.get("skipped", 0))}
-        (spark.createDataFrame([(batch_id, counts["messages"], counts["skipped"])], COUNTS_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(counts_version(board, batch_id)))
+        write_small_text(spark, counts_version(board, batch_id),
+                         json.dumps({"batch": batch_id, **counts}) + "\n")
         if on_update is not None:
             on_update(read_board(spark, board, batch_id), batch_id, counts)
     return update
