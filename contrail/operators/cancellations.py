@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.flags import cancelled_flag, is_cancelled_text
 from contrail.functions.text import csv_fields, field
-from contrail.operators.dimensions import bounded_broadcast, lookup_name
+from contrail.operators.dimensions import lookup_name
 from contrail.operators.ordering import with_position
 from contrail.schemas import FIELD
 
@@ -108,8 +108,8 @@ def flights_per_airline(rates: DataFrame, airlines: DataFrame) -> DataFrame:
     merges them with the totals, so unlisted codes (and null) are kept too.
     """
     totals = rates.select("airline_code", F.col("total").alias("flights"))
-    listed = bounded_broadcast(airlines).select(F.col("code").alias("airline_code"),
-                                                F.lit(0).cast("long").alias("flights"))
+    listed = airlines.select(F.col("code").alias("airline_code"),
+                             F.lit(0).cast("long").alias("flights"))
     return (totals.unionByName(listed)
             .groupBy("airline_code")
             .agg(F.sum("flights").cast("long").alias("flights")))
