@@ -130,13 +130,17 @@ def run_delay_top5_single_pass(spark: SparkSession, flights_path: str, airlines_
     return top, int(obs.get.get("parsed", 0))
 
 
+def delay_report_sql(spark: SparkSession, db: str, n: int = 5) -> DataFrame:
+    """Top ``n`` known airlines by mean delay over the catalog tables of ``db``."""
+    return spark.sql(DELAY_REPORT_SQL.format(db=f"`{db}`", n=int(n)))
+
+
 def run_delay_report_sql(spark: SparkSession, db: str, flights_path: str, airlines_path: str,
                          result_table: str, result_path: str, n: int = 5,
                          reset: bool = True) -> DataFrame:
     """The delay report in SQL over external CSV tables, stored as a CSV table."""
     register_tables(spark, db, flights_path, airlines_path, reset=reset)
-    result = spark.sql(DELAY_REPORT_SQL.format(db=f"`{db}`", n=int(n)))
-    return save_result_table(result, result_table, result_path)
+    return save_result_table(delay_report_sql(spark, db, n), result_table, result_path)
 
 
 # ---------------------------------------------------------------- airports

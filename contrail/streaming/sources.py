@@ -12,7 +12,8 @@ def read_trade_stream(spark: SparkSession, source: str, kind: str = "files",
     """Subscribe to the feed: a Kafka topic (``kind="kafka"``) or a folder of text files.
 
     For Kafka, ``source`` is the topic and ``options`` carry at least
-    ``kafka.bootstrap.servers``; ``starting`` is 'earliest' or 'latest'.  For a
+    ``kafka.bootstrap.servers``; ``starting`` is 'earliest' or 'latest'; a topic
+    with few partitions can be read by more tasks with ``minPartitions``.  For a
     folder, each line of each new file is one message and files are taken in
     modification order, so only 'earliest' applies.  The result has the message
     text as ``value``; with ``with_metadata`` Kafka streams also keep
@@ -24,7 +25,6 @@ def read_trade_stream(spark: SparkSession, source: str, kind: str = "files",
         raw = (spark.readStream.format("kafka")
                .option("subscribe", source)
                .option("startingOffsets", starting)
-               .option("failOnDataLoss", "false")
                .options(**options)
                .load())
         cols = [F.col("value").cast("string").alias("value")]
