@@ -23,22 +23,27 @@ SELECTED_AIRPORT = "Tallgrass Regional Airport"
 
 
 def flights(spark: SparkSession, root: str) -> DataFrame:
+    """The flight records table."""
     return read_table(spark, root, "flights")
 
 
 def flight_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw landed CSV lines with their file name and line number."""
     return read_table(spark, root, "flight_lines")
 
 
 def trade_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The order-feed messages with their partition, offset and broker time."""
     return read_table(spark, root, "trade_messages")
 
 
 def airlines_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier code to name, one row per code."""
     return dim_ops.dimension_lookup(read_table(spark, root, "airlines"), "iata_code", "airline")
 
 
 def airports_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Airport code to name, one row per code."""
     return dim_ops.dimension_lookup(read_table(spark, root, "airports"), "iata_code", "airport")
 
 
@@ -72,40 +77,49 @@ def top_distinct_named(means: DataFrame, n: int = 5, ascending: bool = False) ->
 
 
 def avg_delay_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Mean integer-text departure delay per airline code as written."""
     return delay_means(flights(spark, root))
 
 
 def valid_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose departure delay is integer text, as (airline, delay)."""
     return delay_ops.valid_delays(flights(spark, root))
 
 
 def delay_input_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines that carry a delay, those that parse, and the rest."""
     return delay_ops.delay_input_counts(flight_lines(spark, root))
 
 
 def flight_line_status(spark: SparkSession, root: str) -> DataFrame:
+    """How the delay reader treats each raw line, with its field count."""
     return (delay_ops.line_delay_status(flight_lines(spark, root))
             .select("file_name", "line_no", "status", "fields"))
 
 
 def lookup_name(spark: SparkSession, root: str) -> DataFrame:
+    """Per-airline mean delay with the carrier name ('Unknown' when unlisted)."""
     return dim_ops.lookup_name(avg_delay_by_airline(spark, root), airlines_lookup(spark, root),
                                "airline_code", "airline_name")
 
 
 def join_known_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Flights of listed carriers with the carrier name and the delay text."""
     return dim_ops.join_known_airlines(flights(spark, root), read_table(spark, root, "airlines"))
 
 
 def top_delays(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest mean delays, ties by code, with rank."""
     return delay_ops.top_delays(avg_delay_by_airline(spark, root), 5)
 
 
 def top_distinct_delays(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest distinct mean delays, greatest code per mean, with rank."""
     return delay_ops.top_distinct_delays(avg_delay_by_airline(spark, root), 5, ascending=False)
 
 
 def delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """The five most delayed airlines, named."""
     return delay_report_frame(flights(spark, root), airlines_lookup(spark, root), 5)
 
 
@@ -116,10 +130,12 @@ def delay_report_all_airlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_delay_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per-code mean delay from raw lines, named, 'null' for unlisted codes."""
     return line_means_frame(flight_lines(spark, root), airlines_lookup(spark, root))
 
 
 def delay_top5_single_pass(spark: SparkSession, root: str) -> DataFrame:
+    """The five greatest distinct line means, listed ascending."""
     return single_pass_top(flight_lines(spark, root), airlines_lookup(spark, root), 5)
 
 
@@ -135,22 +151,27 @@ def single_pass_top(lines: DataFrame, airlines: DataFrame, n: int = 5) -> DataFr
 # ---------------------------------------------------------------- airports
 
 def monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per calendar month and destination code."""
     return airport_ops.monthly_arrivals(flights(spark, root))
 
 
 def monthly_peak(spark: SparkSession, root: str) -> DataFrame:
+    """The largest destination count of each month."""
     return airport_ops.monthly_peak(monthly_arrivals(spark, root))
 
 
 def busiest_airport(spark: SparkSession, root: str) -> DataFrame:
+    """One busiest destination per month, smallest code on ties."""
     return airport_ops.busiest_airport(monthly_arrivals(spark, root))
 
 
 def busiest_airports_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Every destination that reaches its month's largest count."""
     return airport_ops.busiest_airports_with_ties(monthly_arrivals(spark, root))
 
 
 def airport_month_profile(spark: SparkSession, root: str) -> DataFrame:
+    """A zero-filled 12-month arrival vector per listed airport."""
     return airport_ops.airport_month_profile(monthly_arrivals(spark, root),
                                              airports_lookup(spark, root))
 
@@ -161,6 +182,7 @@ def popular_airports_frame(arrivals: DataFrame, airports: DataFrame) -> DataFram
 
 
 def popular_airports_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every tied busiest destination per month, named."""
     return popular_airports_frame(monthly_arrivals(spark, root), airports_lookup(spark, root))
 
 
@@ -169,30 +191,36 @@ def busiest_by_month_frame(arrivals: DataFrame, airports: DataFrame) -> DataFram
 
 
 def busiest_airport_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """One busiest destination per month from raw lines, named."""
     return busiest_by_month_frame(airport_ops.line_arrivals(flight_lines(spark, root)),
                                   airports_lookup(spark, root))
 
 
 def sort_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The popular-airports rows in month order with their position."""
     return airport_ops.sort_by_month(popular_airports_report(spark, root))
 
 
 # ---------------------------------------------------------------- cancellations
 
 def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled and total flights and their ratio per airline and origin."""
     return cancel_ops.cancellation_rates(flights(spark, root))
 
 
 def flag_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """A 0/1 cancellation flag per flight."""
     return cancel_ops.flag_cancelled(flights(spark, root))
 
 
 def name_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation rates with airline and airport names."""
     return cancel_ops.name_cancellations(cancellation_rates(spark, root),
                                          airlines_lookup(spark, root), airports_lookup(spark, root))
 
 
 def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Named cancellation shares per airline and origin airport."""
     return name_cancellations(spark, root).select(*cancel_ops.REPORT_COLUMNS)
 
 
@@ -204,56 +232,68 @@ def cancellation_report_nested(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Named cancellation rows flagged when their airport is the selected one."""
     return cancel_ops.route_by_airport(cancellation_report(spark, root), SELECTED_AIRPORT)
 
 
 def sort_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Named cancellation rows with their place: airline, highest rate, airport."""
     return cancel_ops.sort_cancellations(cancellation_report(spark, root), "code")
 
 
 def flights_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per airline code, listed carriers without flights as 0."""
     return cancel_ops.flights_per_airline(cancellation_rates(spark, root),
                                           airlines_lookup(spark, root))
 
 
 def nest_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """One row per airline with its airports, highest cancellation rate first."""
     return cancel_ops.nest_by_airline(cancellation_report(spark, root))
 
 
 # ---------------------------------------------------------------- lists and lines
 
 def dimension_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of the carrier and airport lists."""
     return dim_ops.dimension_counts(read_table(spark, root, "airlines"),
                                     read_table(spark, root, "airports"))
 
 
 def read_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Both lists as code-to-name lookups."""
     return dim_ops.named_lookups(read_table(spark, root, "airlines"),
                                  read_table(spark, root, "airports"))
 
 
 def read_positional(spark: SparkSession, root: str) -> DataFrame:
+    """Fields picked by index from the raw lines, header lines dropped."""
     return positional_fields(flight_lines(spark, root))
 
 
 # ---------------------------------------------------------------- trades
 
 def parse_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trades from the strict-JSON feed messages."""
     return trade_ops.parse_trades(trade_messages(spark, root))
 
 
 def validate_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The validation status of every feed message."""
     return (trade_ops.validate_trades(trade_messages(spark, root))
             .select("kafka_partition", "kafka_offset", "status"))
 
 
 def trade_message_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per partition and status with first and last broker time."""
     return trade_ops.trade_status_counts(trade_messages(spark, root))
 
 
 def top_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The ten dearest priced trades with rank."""
     return trade_ops.top_trades(parse_trades(spark, root), 10)
 
 
 def trade_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute trade count, mean price and sales value."""
     return trade_ops.trade_window_stats(parse_trades(spark, root))
