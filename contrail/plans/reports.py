@@ -124,6 +124,7 @@ def delay_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_report_all_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Every airline's mean delay, named and ranked highest first."""
     named = delay_report_frame(flights(spark, root), airlines_lookup(spark, root), None)
     return (delay_ops.ranked_delays(named)
             .select("rank", "airline_code", "airline_name", "avg_delay"))
@@ -225,6 +226,7 @@ def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_report_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Named cancellation shares per airline and origin from raw lines."""
     rates = cancel_ops.line_cancellation_rates(flight_lines(spark, root))
     return (cancel_ops.name_cancellations(rates, airlines_lookup(spark, root),
                                           airports_lookup(spark, root))
