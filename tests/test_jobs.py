@@ -12,6 +12,7 @@ import pytest
 from contrail.cli import main
 from contrail.plans import jobs
 from contrail.schemas import FLIGHT_HEADER
+from tests.conftest import sorted_rows
 
 
 def _flight_line(airline, origin, dest, month, delay, cancelled):
@@ -110,3 +111,32 @@ def test_scheduled_run_writes_stamped_folders_once(spark, sf001, scratch):
     written = sum(len(_lines(f)) for f in glob.glob(f"{out}/canceled/20260102-030405/output_json"))
     csv_rows = len(_lines(f"{out}/canceled/20260102-030405/output_csv")) - 1
     assert written + csv_rows == first["canceled"].rows
+
+
+def test_scheduled_run_contents_equal_the_reports(spark, sf001, scratch):
+    from pyspark.sql import types as T
+
+    from contrail.plans import reports
+    from contrail.sources.files import ROUND_TRIP_READ_OPTIONS
+
+    out = f"{scratch}/reports"
+    jobs.run_flight_reports(spark, sf001, out, datetime(2026, 2, 3, 4, 5, 6))
+    stamp = "20260203-040506"
+    popular = reports.popular_airports_report(spark, sf001)
+    pop_schema = T.StructType([T.StructField(n, f.dataType) for n, f in
+                               zip(jobs.POPULAR_FILE_COLUMNS, popular.schema.fields)])
+    written_pop = (spark.read.options(**ROUND_TRIP_READ_OPTIONS).option("sep", "\t")
+                   .schema(pop_schema).csv(f"{out}/pop_airports/{stamp}/report"))
+    assert sorted_rows([tuple(r) for r in written_pop.collect()]) == \
+        sorted_rows([tuple(r) for r in popular.collect()])
+
+    report = reports.cancellation_report(spark, sf001)
+    cancel_schema = T.StructType([T.StructField(n, f.dataType) for n, f in
+                                  zip(jobs.CANCEL_FILE_COLUMNS, report.schema.fields)])
+    written_csv = (spark.read.options(**ROUND_TRIP_READ_OPTIONS).schema(cancel_schema)
+                   .csv(f"{out}/canceled/{stamp}/output_csv"))
+    written_json = spark.read.schema(cancel_schema).json(f"{out}/canceled/{stamp}/output_json")
+    both = written_csv.unionByName(written_json)
+    assert sorted_rows([tuple(r) for r in both.collect()]) == \
+        sorted_rows([tuple(r) for r in report.collect()])
+    assert written_csv.where("AIRPORT_NAME <> 'Tallgrass Regional Airport'").count() == 0
