@@ -17,7 +17,12 @@ def with_position(df: DataFrame, lead: str, then: Sequence[Column], lead_desc: b
     in the groups before it, worked out over the small table of group sizes.
     ``lead`` sorts ascending (or descending) with nulls last, and ``then`` must
     make the order total.
+
+    The rows are checkpointed first (to the session's checkpoint folder), so
+    the numbering and the group sizes read one materialised copy instead of
+    computing the input twice.
     """
+    df = df.checkpoint(eager=True)
     group = F.col("_pos_lead")
     group_order = group.desc_nulls_last() if lead_desc else group.asc_nulls_last()
     sizes = df.groupBy(F.col(lead).alias("_pos_lead")).agg(F.count(F.lit(1)).alias("_pos_n"))
