@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from contrail.functions import cancelled_flag, integer_text
 from contrail.functions.messages import message_status, parse_message
