@@ -6,6 +6,8 @@ best with a distributed top-k, then merges them with the list of batch N-1 and
 keeps k rows, so state never exceeds k rows whatever the input size.  A batch
 replayed after a restart rebuilds its version from the previous one, which
 makes the update idempotent; source progress lives in the query checkpoint.
+Versions older than N-1 that the running query wrote itself are removed, so
+the folder stays small however long the stream runs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import path_exists, write_small_text
+from contrail.session import (
+    delete_path, list_names, path_exists, read_small_text, write_small_text,
+)
 
 BOARD_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
@@ -39,11 +43,9 @@ def best_k(candidates: DataFrame, k: int) -> DataFrame:
             .select("rank", "id", "price", "message"))
 
 
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("messages", T.LongType()),
-    T.StructField("skipped", T.LongType()),
-])
+COUNT_FIELDS = ("messages", "skipped", "total_messages", "total_skipped")
+COUNTS_SCHEMA = T.StructType([T.StructField("batch", T.LongType())]
+                             + [T.StructField(f, T.LongType()) for f in COUNT_FIELDS])
 
 
 def board_version(board: str, batch_id: int) -> str:
@@ -55,12 +57,23 @@ def counts_version(board: str, batch_id: int) -> str:
     return f"{board.rstrip('/')}/_counts/batch-{batch_id}.json"
 
 
-def skipped_messages(spark: SparkSession, board: str) -> DataFrame:
-    """Messages read and skipped as invalid, per micro-batch."""
-    path = f"{board.rstrip('/')}/_counts"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).json(path)
+def read_counts(spark: SparkSession, board: str, batch_id: int) -> dict:
+    """The counts record of micro-batch ``batch_id`` (zeros before the first batch)."""
+    text = read_small_text(spark, counts_version(board, batch_id)) if batch_id >= 0 else None
+    if not text:
+        return {"batch": batch_id, **{f: 0 for f in COUNT_FIELDS}}
+    return json.loads(text)
+
+
+def _batch_ids(spark: SparkSession, board: str) -> list[int]:
+    names = list_names(spark, f"{board.rstrip('/')}/batch=*")
+    return sorted(int(n.split("=", 1)[1]) for n in names)
+
+
+def skipped_messages(spark: SparkSession, board: str) -> dict:
+    """Messages read and skipped in the latest micro-batch and in total."""
+    ids = _batch_ids(spark, board)
+    return read_counts(spark, board, ids[-1] if ids else -1)
 
 
 def read_board(spark: SparkSession, board: str, batch_id: int) -> DataFrame:
@@ -72,14 +85,9 @@ def read_board(spark: SparkSession, board: str, batch_id: int) -> DataFrame:
 
 
 def latest_board(spark: SparkSession, board: str) -> DataFrame:
-    """The most recent list below ``board``."""
-    if not path_exists(spark, board):
-        return spark.createDataFrame([], BOARD_SCHEMA)
-    versions = spark.read.parquet(board)
-    last = versions.agg(F.max("batch")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], BOARD_SCHEMA)
-    return read_board(spark, board, int(last))
+    """The most recent list below ``board``, found by listing its versions."""
+    ids = _batch_ids(spark, board)
+    return read_board(spark, board, ids[-1] if ids else -1)
 
 
 def board_updater(board: str, k: int = 10,
@@ -92,6 +100,8 @@ def board_updater(board: str, k: int = 10,
     filter runs on its k rows.  ``on_update(list_df, batch_id, counts)`` runs
     after each new version is written, for example to print the current list.
     """
+    written: set[int] = set()
+
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = Observation(f"top_prices_{batch_id}")
@@ -103,10 +113,18 @@ def board_updater(board: str, k: int = 10,
         previous = read_board(spark, board, batch_id - 1).select("id", "price", "message")
         merged = best_k(previous.unionByName(fresh), k)
         merged.coalesce(1).write.mode("overwrite").parquet(board_version(board, batch_id))
-        counts = {"messages": int(seen.get.get("messages", 0)),
-                  "skipped": int(seen.get.get("skipped", 0))}
-        write_small_text(spark, counts_version(board, batch_id),
-                         json.dumps({"batch": batch_id, **counts}) + "\n")
+        before = read_counts(spark, board, batch_id - 1)
+        messages = int(seen.get.get("messages", 0))
+        skipped = int(seen.get.get("skipped", 0))
+        counts = {"batch": batch_id, "messages": messages, "skipped": skipped,
+                  "total_messages": before["total_messages"] + messages,
+                  "total_skipped": before["total_skipped"] + skipped}
+        write_small_text(spark, counts_version(board, batch_id), json.dumps(counts) + "\n")
+        written.add(batch_id)
+        for old_id in [b for b in written if b < batch_id - 1]:
+            delete_path(spark, board_version(board, old_id))
+            delete_path(spark, counts_version(board, old_id))
+            written.discard(old_id)
         if on_update is not None:
             on_update(read_board(spark, board, batch_id), batch_id, counts)
     return update

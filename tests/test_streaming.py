@@ -126,15 +126,30 @@ def test_top_prices_across_restart(spark, scratch):
     expected = best_k(trade_ops.valid_candidates(msgs), 4).orderBy("rank")
     assert final.collect() == expected.collect()
     assert [r.id for r in final.collect()] == ["e", "z", "c", "b"]
-    counts = skipped_messages(spark, board).collect()
-    assert sorted(r.batch for r in counts) == [0, 1, 2, 3]
-    assert sum(r.skipped for r in counts) == 3
-    assert sum(r.messages for r in counts) == sum(len(b) for b in batches)
+    counts = skipped_messages(spark, board)
+    assert counts["batch"] == 3 and counts["skipped"] == 0 and counts["messages"] == 21
+    assert counts["total_skipped"] == 3
+    assert counts["total_messages"] == sum(len(b) for b in batches)
+    # Each run removes only the old versions it wrote itself.
+    versions = sorted(p for p in os.listdir(board) if p.startswith("batch="))
+    assert versions == ["batch=0", "batch=1", "batch=2", "batch=3"]
     shown = price_list(final).orderBy("position").collect()
     assert [(r.position, r.price_text) for r in shown] == [
         (1, "12.00"), (2, "12.00"), (3, "12.00"), (4, "13.00")]
 
 
+def test_price_list_prunes_its_own_old_versions(spark, scratch):
+    feed = Feed(scratch)
+    for i in range(5):
+        feed.add([message(1, float(i), f"id{i}")])
+    board = f"{scratch}/board"
+    _drain(jobs.top_price_job(spark, feed.folder, board, f"{scratch}/ckpt", k=2,
+                              available_now=True, max_files_per_trigger=1, on_update=None))
+    assert sorted(p for p in os.listdir(board) if p.startswith("batch=")) == ["batch=3", "batch=4"]
+    assert [r.id for r in latest_board(spark, board).orderBy("rank").collect()] == ["id4", "id3"]
+    assert skipped_messages(spark, board)["total_messages"] == 5
+
+
 def test_folder_source_only_starts_at_earliest(spark, scratch):
     with pytest.raises(ValueError):
         read_trade_stream(spark, scratch, kind="files", starting="latest")
