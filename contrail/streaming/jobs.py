@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.trades import price_candidates
+from contrail.session import delete_path, list_names
 from contrail.streaming.leaderboard import board_updater, price_list
 from contrail.streaming.sources import read_trade_stream
 from contrail.streaming.windows import trade_windows_from_messages, window_file_layout
@@ -56,6 +57,19 @@ def trade_stats_job(spark: SparkSession, source: str, output_path: str, checkpoi
     return write_json_stream(windows, output_path, checkpoint, trigger, available_now)
 
 
+def snapshot_version(snapshot_path: str, batch_id: int) -> str:
+    return f"{snapshot_path.rstrip('/')}/batch={batch_id}"
+
+
+def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
+    """The most recent window snapshot, or None before the first micro-batch."""
+    names = list_names(spark, f"{snapshot_path.rstrip('/')}/batch=*")
+    if not names:
+        return None
+    last = max(int(n.split("=", 1)[1]) for n in names)
+    return spark.read.parquet(snapshot_version(snapshot_path, last))
+
+
 def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path: str,
                                checkpoint: str, kind: str = "files", starting: str = "earliest",
                                trigger: str | None = None, available_now: bool = False,
@@ -65,14 +79,21 @@ def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path:
 
     Complete output goes through ``foreachBatch`` into ``<snapshot_path>/batch=N``
     (a parquet folder per batch, rewritten on replay), so the snapshot is
-    queryable by any reader instead of living in the driver's memory.
+    queryable by any reader (see ``latest_snapshot``) instead of living in the
+    driver's memory.  Snapshots older than the previous one that this run
+    wrote are removed.
     """
     messages = read_trade_stream(spark, source, kind=kind, starting=starting,
                                  max_files_per_trigger=max_files_per_trigger, **source_options)
     windows = trade_windows_from_messages(messages, duration, lateness=None)
+    written: set[int] = set()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshot_path.rstrip('/')}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(snapshot_version(snapshot_path, batch_id))
+        written.add(batch_id)
+        for old_id in [b for b in written if b < batch_id - 1]:
+            delete_path(batch.sparkSession, snapshot_version(snapshot_path, old_id))
+            written.discard(old_id)
 
     writer = (windows.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)

@@ -92,10 +92,9 @@ def test_snapshot_equals_batch_with_late_rows(spark, scratch):
     out = f"{scratch}/snap"
     _drain(jobs.snapshot_trade_windows_job(spark, feed.folder, out, f"{scratch}/ckpt",
                                            available_now=True, max_files_per_trigger=1))
-    snaps = spark.read.parquet(out)
-    last = snaps.agg({"batch": "max"}).first()[0]
+    assert sorted(p for p in os.listdir(out) if p.startswith("batch=")) == ["batch=1", "batch=2"]
     final = {(int(r.window.start.timestamp()), r.trade_count, r.avg_price)
-             for r in snaps.where(f"batch = {last}").collect()}
+             for r in jobs.latest_snapshot(spark, out).collect()}
     msgs = spark.createDataFrame([(v,) for batch in values for v in batch], "value string")
     batch = {(int(r.window_start.timestamp()), r.trade_count, r.avg_price)
              for r in trade_ops.trade_window_stats(trade_ops.parse_trades(msgs)).collect()}
