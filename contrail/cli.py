@@ -2,8 +2,9 @@
 
 Example::
 
-    spark-submit -m contrail delay-report --flights s3a://landing/flights \\
-        --airlines s3a://landing/airlines --output s3a://reports/delays
+    spark-submit --py-files contrail.zip contrail/cli.py delay-report \\
+        --flights s3a://landing/flights --airlines s3a://landing/airlines \\
+        --output s3a://reports/delays
 """
 
 from __future__ import annotations
