@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import ensure_checkpoint_dir
+
 
 def with_position(df: DataFrame, lead: str, then: Sequence[Column], lead_desc: bool = False,
                   name: str = "position") -> DataFrame:
@@ -22,6 +24,7 @@ def with_position(df: DataFrame, lead: str, then: Sequence[Column], lead_desc: b
     the numbering and the group sizes read one materialised copy instead of
     computing the input twice.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
     group = F.col("_pos_lead")
     group_order = group.desc_nulls_last() if lead_desc else group.asc_nulls_last()

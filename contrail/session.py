@@ -44,6 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder the session names.
+
+    Only the session's own ``spark.checkpoint.dir`` is used; nothing is set
+    when the context already has a checkpoint folder.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder below the shared folder, unique per call."""
     return f"{shared_dir(spark)}/contrail/{label}-{uuid.uuid4().hex[:12]}"
