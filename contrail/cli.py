@@ -46,14 +46,13 @@ def _parser() -> argparse.ArgumentParser:
         help="cancellation shares as one nested JSON document")
     job("flight-reports", "input", "output", "run_time",
         help="both flight reports into time-stamped folders")
-    s = job("trade-stats-stream", "source", "output", "checkpoint",
-            help="per-minute trade statistics as JSON files")
-    s.add_argument("--kind", default="kafka")
-    s.add_argument("--bootstrap-servers")
-    s = job("top-price-stream", "source", "board", "checkpoint",
-            help="running list of the ten dearest orders")
-    s.add_argument("--kind", default="kafka")
-    s.add_argument("--bootstrap-servers")
+    for name, out, text in (("trade-stats-stream", "output", "per-minute trade statistics as JSON"),
+                            ("top-price-stream", "board", "running list of the ten dearest orders")):
+        s = job(name, "source", out, "checkpoint", help=text)
+        s.add_argument("--kind", default="kafka", choices=["kafka", "files"])
+        s.add_argument("--bootstrap-servers")
+        s.add_argument("--available-now", action="store_true",
+                       help="process what is there now, then stop")
     return p
 
 
@@ -92,10 +91,12 @@ def main(argv: list[str] | None = None) -> None:
         options = {"kafka.bootstrap.servers": a.bootstrap_servers} if a.kind == "kafka" else {}
         if a.job == "trade-stats-stream":
             query = stream_jobs.trade_stats_job(spark, a.source, a.output, a.checkpoint,
-                                                kind=a.kind, **options)
+                                                kind=a.kind, available_now=a.available_now,
+                                                **options)
         else:
             query = stream_jobs.top_price_job(spark, a.source, a.board, a.checkpoint,
-                                              kind=a.kind, **options)
+                                              kind=a.kind, available_now=a.available_now,
+                                              **options)
         try:
             query.awaitTermination()
         finally:

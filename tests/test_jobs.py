@@ -140,3 +140,23 @@ def test_scheduled_run_contents_equal_the_reports(spark, sf001, scratch):
     assert sorted_rows([tuple(r) for r in both.collect()]) == \
         sorted_rows([tuple(r) for r in report.collect()])
     assert written_csv.where("AIRPORT_NAME <> 'Tallgrass Regional Airport'").count() == 0
+
+
+def test_stream_commands_drain_a_folder(spark, scratch, capsys):
+    os.makedirs(f"{scratch}/feed")
+    # Made-up order messages, two minutes apart, plus one that is not JSON.
+    lines = ['{"data":{"id_str":"a","datetime":"60","price":2,"amount":1}}',
+             '{"data":{"id_str":"b","datetime":"61","price":4,"amount":1}}',
+             "not json",
+             '{"data":{"id_str":"c","datetime":"400","price":3,"amount":1}}']
+    with open(f"{scratch}/feed/m.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    main(["trade-stats-stream", "--kind", "files", "--source", f"{scratch}/feed",
+          "--output", f"{scratch}/windows", "--checkpoint", f"{scratch}/c1", "--available-now"])
+    windows = [json.loads(x) for x in _lines(f"{scratch}/windows")]
+    assert [(w["Count"], w["AvgPrice"]) for w in windows] == [(2, 3.0)]
+    main(["top-price-stream", "--kind", "files", "--source", f"{scratch}/feed",
+          "--board", f"{scratch}/board", "--checkpoint", f"{scratch}/c2", "--available-now"])
+    printed = capsys.readouterr().out
+    assert "1 of 4 messages skipped" in printed
+    assert "4.00" in printed and "2.00" in printed
