@@ -24,6 +24,7 @@ def _flight_line(airline, origin, dest, month, delay, cancelled):
 
 @pytest.fixture()
 def landed(scratch):
+    # Made-up landed files: four flights, a junk line and two short lists.
     os.makedirs(f"{scratch}/flights/batch-000")
     rows = [_flight_line("AA", "ANC", "SEA", "1", "10", "0"),
             _flight_line("AA", "ANC", "SEA", "1", "20", "1.0"),

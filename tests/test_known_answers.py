@@ -53,6 +53,7 @@ def test_clean_delays(spark, airlines):
 
 
 def test_dirty_delay_lines(spark, airlines):
+    # Made-up raw lines: short, unlisted, non-numeric and empty delays.
     lines = [
         "free text",                                   # one field: too short
         "free text,more",                              # two fields

@@ -52,6 +52,7 @@ def test_message_status(spark):
 
 
 def test_parse_trades_fields(spark):
+    # Made-up feed messages, one valid, one with wrong types, two unusable.
     rows = [(0, 0, '{"data":{"id_str":"a","datetime":"100","price":2,"amount":0.5}}'),
             (0, 1, '{"data":{"id_str":7,"datetime":" 100","price":"2","amount":0.5}}'),
             (0, 2, '{"data":{}}'),
@@ -108,6 +109,7 @@ def test_airline_with_only_bad_delays_is_absent(spark):
 
 
 def test_positional_fields_keep_ragged_lines(spark):
+    # Made-up landed lines: headers, an empty line, a short flight and a lone space.
     lines = spark.createDataFrame(
         [("f", 1, "YEAR,MONTH"), ("f", 2, ""), ("f", 3, "2015,3,1,4,AA,1,T,LAX,SEA,0900,0905,5"),
          ("f", 4, " "), ("f", 5, "YEAR,again")],
