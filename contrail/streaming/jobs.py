@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.trades import price_candidates
 from contrail.session import delete_path, list_names
-from contrail.streaming.leaderboard import board_updater, price_list
+from contrail.streaming.leaderboard import price_list, running_top_trades
 from contrail.streaming.sources import read_trade_stream
 from contrail.streaming.windows import trade_windows_from_messages, window_file_layout
 
 
 def _trigger(writer, trigger: str | None, available_now: bool):
+    """Apply a timer trigger, or drain what is available now and stop."""
     if available_now:
         return writer.trigger(availableNow=True)
     if trigger:
@@ -70,12 +71,9 @@ def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None
     return spark.read.parquet(snapshot_version(snapshot_path, last))
 
 
-def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path: str,
-                               checkpoint: str, kind: str = "files", starting: str = "earliest",
-                               trigger: str | None = None, available_now: bool = False,
-                               max_files_per_trigger: int | None = None,
-                               duration: str = "1 minute", **source_options: str) -> StreamingQuery:
-    """Restate every window's totals after each micro-batch, late rows included.
+def snapshot_stream(aggregated: DataFrame, snapshot_path: str, checkpoint: str,
+                    trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Restate a streaming aggregate in full after each micro-batch.
 
     Complete output goes through ``foreachBatch`` into ``<snapshot_path>/batch=N``
     (a parquet folder per batch, rewritten on replay), so the snapshot is
@@ -83,9 +81,6 @@ def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path:
     driver's memory.  Snapshots older than the previous one that this run
     wrote are removed.
     """
-    messages = read_trade_stream(spark, source, kind=kind, starting=starting,
-                                 max_files_per_trigger=max_files_per_trigger, **source_options)
-    windows = trade_windows_from_messages(messages, duration, lateness=None)
     written: set[int] = set()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -95,12 +90,24 @@ def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path:
             delete_path(batch.sparkSession, snapshot_version(snapshot_path, old_id))
             written.discard(old_id)
 
-    writer = (windows.writeStream.outputMode("complete")
+    writer = (aggregated.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return _trigger(writer, trigger, available_now).start()
 
 
+def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path: str,
+                               checkpoint: str, kind: str = "files", starting: str = "earliest",
+                               trigger: str | None = None, available_now: bool = False,
+                               max_files_per_trigger: int | None = None,
+                               duration: str = "1 minute", **source_options: str) -> StreamingQuery:
+    """Every window's totals so far, late rows included, restated each micro-batch."""
+    messages = read_trade_stream(spark, source, kind=kind, starting=starting,
+                                 max_files_per_trigger=max_files_per_trigger, **source_options)
+    windows = trade_windows_from_messages(messages, duration, lateness=None)
+    return snapshot_stream(windows, snapshot_path, checkpoint, trigger, available_now)
+
+
 def show_price_list(board: DataFrame, batch_id: int, counts: dict | None = None) -> None:
     """Print the list cheapest first with prices to two decimals."""
     skipped = f", {counts['skipped']} of {counts['messages']} messages skipped" if counts else ""
@@ -122,8 +129,5 @@ def top_price_job(spark: SparkSession, source: str, board_path: str, checkpoint:
     """
     messages = read_trade_stream(spark, source, kind=kind, starting=starting,
                                  max_files_per_trigger=max_files_per_trigger, **source_options)
-    candidates = price_candidates(messages)
-    writer = (candidates.writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(board_updater(board_path, k, on_update)))
-    return _trigger(writer, trigger, available_now).start()
+    return running_top_trades(price_candidates(messages), board_path, checkpoint, k,
+                              trigger=trigger, available_now=available_now, on_update=on_update)

@@ -130,6 +130,25 @@ def board_updater(board: str, k: int = 10,
     return update
 
 
+def running_top_trades(candidates: DataFrame, board: str, checkpoint: str, k: int = 10,
+                       trigger: str | None = None, available_now: bool = False,
+                       on_update: Callable[[DataFrame, int, dict], None] | None = None):
+    """Start a stream keeping the ``k`` best of ``candidates`` seen so far in ``board``.
+
+    ``candidates`` is a stream with ``status``, ``id``, ``price`` and
+    ``message`` (see ``price_candidates``); only rows with status 'ok' rank.
+    Returns the running ``StreamingQuery``.
+    """
+    writer = (candidates.writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(board_updater(board, k, on_update)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def price_list(board: DataFrame) -> DataFrame:
     """The list cheapest first: ``position, id, price, price_text`` (two decimals)."""
     return board.select((F.max("rank").over(Window.partitionBy(F.lit(1))) - F.col("rank") + 1)
