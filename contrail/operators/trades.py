@@ -54,7 +54,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
                                    parse_message("value").alias("_v"))
 
 
-def _keep(condition, *columns) -> list:
+def _keep(condition: Column, *columns: Column) -> list[Column]:
     """``inline`` of a one-row array when ``condition`` holds, else of nothing.
 
     Dropping rows this way, rather than with a filter, keeps the parse in a
