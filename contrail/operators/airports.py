@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import csv_fields, field, integer_text
-from contrail.operators.dimensions import bounded_broadcast, lookup_name
+from contrail.operators.dimensions import lookup_name
 from contrail.operators.ordering import with_position
 from contrail.schemas import FIELD
 
@@ -67,11 +67,12 @@ def busiest_airports_with_ties(arrivals: DataFrame) -> DataFrame:
 def airport_month_profile(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
     """A zero-filled 12-month arrival vector for every listed airport code.
 
-    ``airports`` is a ``(code, name)`` lookup.  Arrivals are matched to the
-    broadcast list by an inner join, and every listed code adds a row of zeros,
-    so one grouping yields the vector without an outer join.
+    ``airports`` is a ``(code, name)`` lookup (broadcast when it carries the
+    mark of ``dimension_lookup``).  Arrivals are matched to the list by an
+    inner join, and every listed code adds a row of zeros, so one grouping
+    yields the vector without an outer join.
     """
-    codes = bounded_broadcast(airports.select(F.col("code").alias("airport_code")))
+    codes = airports.select(F.col("code").alias("airport_code"))
     known = (arrivals.where(F.col("month").between(1, 12))
              .join(codes, "airport_code", "inner")
              .select("airport_code", "month", "flights"))

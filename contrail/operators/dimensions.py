@@ -28,34 +28,43 @@ def _payload_bytes(df: DataFrame):
     return total.cast("long")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if a bounded scan proves it small, else leave it.
+def proven_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                 max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` of column data.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the lookup turns out to be large.
+    The count stops after ``max_rows + 1`` rows, so on a plain scan the check
+    stays cheap even when the answer is no.
     """
     probe = (df.limit(max_rows + 1)
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(_payload_bytes(df)), F.lit(0)).alias("bytes"))
              .first())
-    if probe["rows"] <= max_rows and probe["bytes"] <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if ``proven_small`` holds, else leave it to the planner."""
+    return F.broadcast(df) if proven_small(df, max_rows, max_bytes) else df
 
 
-def dimension_lookup(dim: DataFrame, code: str | None = None, name: str | None = None) -> DataFrame:
+def dimension_lookup(dim: DataFrame, code: str | None = None, name: str | None = None,
+                     broadcast: bool = True) -> DataFrame:
     """``(code, name)`` with one row per non-null code, the greatest name winning.
 
     By default the first two columns are code and name.  Codes compare exactly:
-    case, white space and Unicode as they are.
+    case, white space and Unicode as they are.  With ``broadcast`` the lookup
+    is marked for broadcast joins when its raw rows are ``proven_small``; the
+    raw rows bound the lookup from above and the probe stops early on them.
     """
     code = code or dim.columns[0]
     name = name or dim.columns[1]
-    return (dim.select(F.col(code).alias("code"), F.col(name).alias("name"))
-            .where(F.col("code").isNotNull())
-            .groupBy("code")
-            .agg(F.max("name").alias("name")))
+    pairs = (dim.select(F.col(code).alias("code"), F.col(name).alias("name"))
+             .where(F.col("code").isNotNull()))
+    lookup = pairs.groupBy("code").agg(F.max("name").alias("name"))
+    if broadcast and proven_small(pairs):
+        return F.broadcast(lookup)
+    return lookup
 
 
 def lookup_name(df: DataFrame, lookup: DataFrame, key: str, out: str,
@@ -63,10 +72,11 @@ def lookup_name(df: DataFrame, lookup: DataFrame, key: str, out: str,
     """Left-join a ``(code, name)`` lookup on ``key`` and add the name as ``out``.
 
     One row per input row, never more, since the lookup has one row per code.
-    Codes the lookup lacks, and null codes, get ``default``.
+    Codes the lookup lacks, and null codes, get ``default``.  A lookup from
+    ``dimension_lookup`` brings its broadcast mark; any other lookup is left
+    to the planner and adaptive execution.
     """
-    right = bounded_broadcast(lookup.select(F.col("code").alias("_lk_code"),
-                                            F.col("name").alias("_lk_name")))
+    right = lookup.select(F.col("code").alias("_lk_code"), F.col("name").alias("_lk_name"))
     joined = df.join(right, df[key] == right["_lk_code"], "left")
     name = F.col("_lk_name") if default is None else F.coalesce(F.col("_lk_name"), F.lit(default))
     return joined.select(*[df[c] for c in df.columns], name.alias(out))
@@ -74,7 +84,7 @@ def lookup_name(df: DataFrame, lookup: DataFrame, key: str, out: str,
 
 def join_known_airlines(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Flights whose carrier is listed, with its name; unlisted and null codes drop out."""
-    lookup = bounded_broadcast(dimension_lookup(airlines))
+    lookup = dimension_lookup(airlines)
     return (flights.join(lookup, flights["airline"] == lookup["code"], "inner")
             .select(flights["airline"], lookup["name"].alias("airline_name"),
                     flights["departure_delay"]))

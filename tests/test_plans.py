@@ -45,3 +45,15 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
 def test_top_k_is_a_bounded_sort(spark, sf001):
     text = formatted(reports.top_trades(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_lookups_broadcast_by_proof_not_by_estimate(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = formatted(reports.cancellation_report(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" not in text
+    assert text.count("BroadcastHashJoin") >= 2
