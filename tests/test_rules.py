@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 
 from contrail.functions import cancelled_flag, integer_text
 from contrail.functions.messages import message_status, parse_message
@@ -130,8 +133,10 @@ def test_broadcast_only_behind_a_size_bound(spark):
     small = spark.createDataFrame([("AA", "American"), ("AS", "Alaska")], "code string, name string")
 
     def hinted(df) -> bool:
-        text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
-        return "strategy=broadcast" in text
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("extended")
+        return "strategy=broadcast" in out.getvalue()
 
     assert hinted(M.bounded_broadcast(small))
     assert not hinted(M.bounded_broadcast(small, max_rows=1))
