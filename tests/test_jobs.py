@@ -161,3 +161,27 @@ def test_stream_commands_drain_a_folder(spark, scratch, capsys):
     printed = capsys.readouterr().out
     assert "1 of 4 messages skipped" in printed
     assert "4.00" in printed and "2.00" in printed
+
+
+def test_every_file_command_runs(spark, landed, sf001, capsys):
+    f, al, ap = f"{landed}/flights", f"{landed}/airlines", f"{landed}/airports"
+    main(["airline-delay-means", "--flights", f, "--airlines", al, "--output", f"{landed}/m"])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {
+        "seen": 4, "parsed": 3, "bad_number": 1}
+    main(["top-delay-airlines", "--results", f"{landed}/m"])
+    main(["delay-top5", "--flights", f, "--airlines", al, "--output", f"{landed}/t5"])
+    assert _lines(f"{landed}/t5") == ["AS\tAlaska\t-4.0", "AA\tAmerican\t15.0"]
+    main(["delay-report-sql", "--db", "cli_landing", "--flights", f, "--airlines", al,
+          "--table", "cli_landing.top5", "--output", f"{landed}/sql"])
+    main(["popular-airports", "--flights", f, "--airports", ap, "--output", f"{landed}/pop",
+          "--profile", f"{landed}/prof"])
+    main(["busiest-airport", "--flights", f, "--airports", ap, "--output", f"{landed}/busy"])
+    assert _lines(f"{landed}/busy") == ["1\tSEA\tSeattle\t2", "2\tACT\tWaco Regional Airport\t1"]
+    main(["cancellation-report", "--flights", f, "--airports", ap, "--airlines", al,
+          "--output", f"{landed}/cancel"])
+    main(["cancellation-nested", "--flights", f, "--airlines", al, "--airports", ap,
+          "--output", f"{landed}/nested"])
+    assert os.path.isfile(f"{landed}/nested/output.json")
+    main(["flight-reports", "--input", sf001, "--output", f"{landed}/hourly",
+          "--run_time", "2026-03-04T12:00:00"])
+    assert os.path.isdir(f"{landed}/hourly/canceled/20260304-120000")
