@@ -137,9 +137,9 @@ def delay_report_sql(spark: SparkSession, db: str, n: int = 5) -> DataFrame:
 
 def run_delay_report_sql(spark: SparkSession, db: str, flights_path: str, airlines_path: str,
                          result_table: str, result_path: str, n: int = 5,
-                         reset: bool = True) -> DataFrame:
+                         reset: bool = True, db_location: str | None = None) -> DataFrame:
     """The delay report in SQL over external CSV tables, stored as a CSV table."""
-    register_tables(spark, db, flights_path, airlines_path, reset=reset)
+    register_tables(spark, db, flights_path, airlines_path, reset=reset, location=db_location)
     return save_result_table(delay_report_sql(spark, db, n), result_table, result_path)
 
 
