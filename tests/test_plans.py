@@ -63,3 +63,10 @@ def test_lookups_broadcast_by_proof_not_by_estimate(spark, sf001):
         spark.conf.set(key, before)
     assert "SortMergeJoin" not in text
     assert text.count("BroadcastHashJoin") >= 2
+
+
+def test_month_filter_reaches_the_scan(spark, sf001):
+    text = formatted(reports.airport_month_profile(spark, sf001))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "month" in line]
+    assert pushed and "GreaterThanOrEqual(month,1)" in pushed[0]
+    assert "LessThanOrEqual(month,12)" in pushed[0]
