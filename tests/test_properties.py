@@ -86,3 +86,30 @@ def test_message_status_matches_python(spark, messages):
     got = {r.i: r.s for r in df.select(
         "i", message_status(parse_message(F.col("value"))).alias("s")).collect()}
     assert got == {i: python_status(v) for i, v in enumerate(messages)}
+
+
+ROWS = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "B", "ab", "é"])),
+                          st.floats(0, 1, allow_nan=False)),
+                min_size=1, max_size=120)
+
+
+@SETTINGS
+@given(ROWS, st.booleans())
+def test_positions_match_a_python_sort(spark, rows, lead_desc):
+    from contrail.operators.ordering import with_position
+
+    keyed = [(i, lead, code, rate) for i, (lead, code, rate) in enumerate(rows)]
+    df = spark.createDataFrame(keyed, "i int, lead int, code string, rate double")
+    ranked = with_position(df, "lead", [F.col("rate").desc(), F.col("code").asc_nulls_last(),
+                                        F.col("i").asc()], lead_desc=lead_desc)
+    got = {r.i: r.position for r in ranked.collect()}
+
+    def key(row):
+        i, lead, code, rate = row
+        lead_key = (lead is None, -(lead or 0) if lead_desc else (lead or 0))
+        code_key = (code is None, (code or "").encode("utf-8"))
+        return (lead_key, -rate, code_key, i)
+
+    want = {row[0]: pos for pos, row in enumerate(sorted(keyed, key=key), start=1)}
+    assert got == want
