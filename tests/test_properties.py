@@ -113,3 +113,40 @@ def test_positions_match_a_python_sort(spark, rows, lead_desc):
 
     want = {row[0]: pos for pos, row in enumerate(sorted(keyed, key=key), start=1)}
     assert got == want
+
+
+PRICED = st.lists(st.tuples(st.sampled_from(["a", "b", "c", "aa"]),
+                            st.sampled_from([1.0, 2.0, 2.5, 3.0]),
+                            st.booleans()),
+                  min_size=1, max_size=40)
+
+
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(PRICED, st.integers(1, 4))
+def test_running_top_k_equals_batch_top_k(spark, tmp_path, orders, splits):
+    import os
+
+    from contrail.operators.trades import valid_candidates
+    from contrail.streaming.jobs import top_price_job
+    from contrail.streaming.leaderboard import best_k, latest_board
+
+    # Made-up order messages; some carry a quoted price and must be skipped.
+    values = [('{"data":{"id_str":"%s","price":%s,"n":%d}}' if good else
+               '{"data":{"id_str":"%s","price":"%s","n":%d}}') % (ident, price, n)
+              for n, (ident, price, good) in enumerate(orders)]
+    root = tmp_path / f"run-{len(os.listdir(tmp_path))}"
+    feed = root / "feed"
+    feed.mkdir(parents=True)
+    size = -(-len(values) // splits)
+    for part, start in enumerate(range(0, len(values), size)):
+        path = feed / f"part-{part:02d}.txt"
+        path.write_text("\n".join(values[start:start + size]) + "\n", encoding="utf-8")
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+    query = top_price_job(spark, str(feed), str(root / "board"), str(root / "ckpt"), k=3,
+                          available_now=True, max_files_per_trigger=1, on_update=None)
+    query.awaitTermination(300)
+    streamed = [tuple(r) for r in latest_board(spark, str(root / "board")).orderBy("rank").collect()]
+    msgs = spark.createDataFrame([(v,) for v in values], "value string")
+    batch = [tuple(r) for r in best_k(valid_candidates(msgs), 3).orderBy("rank").collect()]
+    assert streamed == batch
