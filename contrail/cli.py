@@ -23,16 +23,19 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="contrail", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="job", required=True)
 
-    def job(name: str, *args: str, help: str) -> argparse.ArgumentParser:
+    def job(name: str, *args: str, help: str, writes: bool = True) -> argparse.ArgumentParser:
         s = sub.add_parser(name, help=help)
         for a in args:
             s.add_argument(f"--{a}", required=a not in ("profile", "n"))
-        s.add_argument("--mode", default="errorifexists")
+        if writes:
+            s.add_argument("--mode", default="errorifexists",
+                           help="errorifexists (default) or overwrite")
         return s
 
     job("delay-report", "flights", "airlines", "output", "n", help="most delayed airlines")
     job("airline-delay-means", "flights", "airlines", "output", help="per-code means from raw lines")
-    job("top-delay-airlines", "results", "n", help="top distinct means from result files")
+    job("top-delay-airlines", "results", "n", help="top distinct means from result files",
+        writes=False)
     job("delay-top5", "flights", "airlines", "output", help="five distinct means, ascending")
     job("delay-report-sql", "db", "flights", "airlines", "table", "output", "n",
         help="delay report in SQL over catalog tables")
@@ -48,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         help="both flight reports into time-stamped folders")
     for name, out, text in (("trade-stats-stream", "output", "per-minute trade statistics as JSON"),
                             ("top-price-stream", "board", "running list of the ten dearest orders")):
-        s = job(name, "source", out, "checkpoint", help=text)
+        s = job(name, "source", out, "checkpoint", help=text, writes=False)
         s.add_argument("--kind", default="kafka", choices=["kafka", "files"])
         s.add_argument("--bootstrap-servers")
         s.add_argument("--available-now", action="store_true",
