@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         writes=False)
     job("delay-top5", "flights", "airlines", "output", help="five distinct means, ascending")
     job("delay-report-sql", "db", "flights", "airlines", "table", "output", "n",
-        help="delay report in SQL over catalog tables")
+        help="delay report in SQL over catalog tables", writes=False)
     job("popular-airports", "flights", "airports", "output", "profile",
         help="tied monthly leaders with month profiles")
     job("busiest-airport", "flights", "airports", "output", "profile",
@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     job("cancellation-nested", "flights", "airlines", "airports", "output",
         help="cancellation shares as one nested JSON document")
     job("flight-reports", "input", "output", "run_time",
-        help="both flight reports into time-stamped folders")
+        help="both flight reports into time-stamped folders", writes=False)
     for name, out, text in (("trade-stats-stream", "output", "per-minute trade statistics as JSON"),
                             ("top-price-stream", "board", "running list of the ten dearest orders")):
         s = job(name, "source", out, "checkpoint", help=text, writes=False)
