@@ -150,7 +150,9 @@ def running_top_trades(candidates: DataFrame, board: str, checkpoint: str, k: in
 
 
 def price_list(board: DataFrame) -> DataFrame:
-    """The list cheapest first: ``position, id, price, price_text`` (two decimals)."""
-    return board.select((F.max("rank").over(Window.partitionBy(F.lit(1))) - F.col("rank") + 1)
-                        .cast("int").alias("position"),
+    """The list cheapest first: ``position, id, price, price_text`` (two decimals).
+
+    The list holds at most k rows, so one ordered window over it is cheap.
+    """
+    return board.select(F.row_number().over(Window.orderBy(F.col("rank").desc())).alias("position"),
                         "id", "price", F.format_string("%.2f", F.col("price")).alias("price_text"))
