@@ -81,3 +81,32 @@ def normalise(value):
 
 def sorted_rows(rows):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, want) -> None:
+    """Equal multisets of rows, doubles equal to nine significant digits.
+
+    Sums of doubles depend on the order of addition, so doubles are compared
+    with a relative tolerance after sorting on a coarse form of every value.
+    """
+    key = lambda r: tuple((x is None, str(_coarse(x))) for x in r)
+    got, want = sorted(got, key=key), sorted(want, key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert _close(tuple(g), tuple(w)), (g, w)

@@ -7,7 +7,7 @@ import pytest
 
 from contrail.plans import reports, roundtrips
 from contrail.plans.reference import reference_names, reference_sql
-from tests.conftest import normalise, sorted_rows
+from tests.conftest import assert_same_rows, normalise
 
 TABLES = ["flights", "flight_lines", "airlines", "airports", "trade_messages"]
 NAMES = [n for n in reference_names() if hasattr(reports, n) or hasattr(roundtrips, n)]
@@ -44,4 +44,4 @@ def test_report_matches_reference_sql(spark, request, folder, name):
         s_rows = [(r[0], r[2]) for r in s_rows]
         d_rows = [(r[0], r[2]) for r in d_rows]
     assert s_cols == d_cols
-    assert sorted_rows(s_rows) == sorted_rows(d_rows)
+    assert_same_rows(s_rows, d_rows)
