@@ -185,3 +185,13 @@ def test_every_file_command_runs(spark, landed, sf001, capsys):
     main(["flight-reports", "--input", sf001, "--output", f"{landed}/hourly",
           "--run_time", "2026-03-04T12:00:00"])
     assert os.path.isdir(f"{landed}/hourly/canceled/20260304-120000")
+
+
+def test_overwrite_only_when_asked(spark, landed):
+    args = ["delay-report", "--flights", f"{landed}/flights", "--airlines", f"{landed}/airlines",
+            "--output", f"{landed}/again"]
+    main(args)
+    with pytest.raises(Exception):
+        main(args)
+    main(args + ["--mode", "overwrite", "--n", "1"])
+    assert _lines(f"{landed}/again") == ["AA\tAmerican\t15.0"]
