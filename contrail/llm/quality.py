@@ -176,6 +176,22 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {key}, score double")
 
 
+def drop_poor(docs: DataFrame, model: AttentionModel | None, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                bags = [passage_features((text or "").encode()) for text in part.column(place).to_pylist()]
+                starts = np.cumsum([0, *map(len, bags[:-1])])
+                good = (np.ones(len(bags), bool) if model is None
+                        else model.scores(np.concatenate(bags), starts) >= least)
+                yield part.filter(pa.array(good))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality scores of all documents; labels of every fifth document are held out."""
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
