@@ -2,23 +2,24 @@
 
 Each permutation gives two signature values, the smallest and the greatest
 hash, so half as many hash evaluations fill the bands.  Documents that agree
-in a band are candidates, and a link counts only if the full shingle sets
-confirm it.  Inside a band's bucket, members are compared with a few centres
-at a time.  A centre leaves the bucket when it has met every member of another
-component, and a bucket ends when one component is left, so large groups of
-copies need few comparisons and no candidate pair goes untested.
+in a band are candidates unless one-bit sketches of their signatures differ too
+much, and a link counts only if the full shingle sets confirm it.  Inside a band's bucket, members first meet one centre and then a
+few, which joins most of a group of copies.  After that, only members outside
+the bucket's largest component meet the others, so large groups need few
+comparisons and no candidate pair of two components goes untested.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
@@ -27,9 +28,11 @@ from contrail.session import ensure_checkpoint_dir
 from contrail.sources.tables import read_table
 
 BANDS, ROWS = 24, 5
+#: Bits of a set's sketch, one for each value of its min-max signature.
+SKETCH = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
-_PERMUTATIONS = _random.integers(0, 2**31, BANDS * ROWS // 2).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+_PERMUTATIONS = _random.integers(0, 2**31, SKETCH // 2).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND = _random.integers(0, 2**63, (BANDS, ROWS + 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -64,20 +67,23 @@ def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
         yield np.unique(rolled)
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """One number for each band of the set's min-max signature."""
+def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each band of the set's min-max signature, and its sketch."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     low = np.full(len(_PERMUTATIONS), np.iinfo(np.uint32).max, np.uint32)
     high = np.zeros(len(_PERMUTATIONS), np.uint32)
-    for start in range(0, len(short), 4096):
-        permuted = short[None, start:start + 4096] * _PERMUTATIONS[:, None]
+    for start in range(0, len(short), 512):
+        permuted = short[None, start:start + 512] * _PERMUTATIONS[:, None]
         low, high = np.minimum(low, permuted.min(axis=1)), np.maximum(high, permuted.max(axis=1))
-    rows = np.concatenate([low, high]).reshape(ROWS, BANDS).T.astype(np.uint64)
+    half = BANDS * ROWS // 2
+    rows = np.concatenate([low[:half], high[:half]]).reshape(ROWS, BANDS).T.astype(np.uint64)
     mixed = _BAND[:, ROWS].copy()
     for i in range(ROWS):
         mixed = (mixed ^ rows[:, i]) * _BAND[:, i]
         mixed ^= mixed >> np.uint64(31)
-    return mixed.view(np.int64)
+    values = np.concatenate([low, high])
+    bits = ((values ^ values >> np.uint32(15)) * np.uint32(0x9E3779B1)) >> np.uint32(31)
+    return mixed.view(np.int64), np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -89,14 +95,15 @@ def _few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.Rec
 def _signatures(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
-            sizes, keys, bands = [], [], []
+            sizes, keys, signed = [], [], []
             for own in shingle_sets(batch.column("text"), k):
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                bands.append(_bands(own) if len(own) else None)
+                signed.append(_signature(own) if len(own) else (None, None))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "bands"])
+                 *[pa.array(list(part), pa.list_(pa.int64())) for part in zip(*signed)]],
+                names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
     return run
 
 
@@ -118,32 +125,58 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("_x") + F.size("_y") - both)).select("a", "b"))
 
 
-def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` of nodes with a confirmed link; ``buckets``: bucket, node, size."""
-    links, groups, centres = None, None, 1
-    members = buckets.withColumn("component", F.col("node"))
-    while True:
+def _alike(percent: int) -> Column:
+    """Whether two sketches can belong to sets that overlap by ``percent``.
+
+    At that overlap, the bits that differ exceed the limit in three of a million pairs.
+    """
+    mean = SKETCH * (100 - percent) / 200
+    most = mean + 4.5 * math.sqrt(mean * (1 - mean / SKETCH)) + 1
+    differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("_sketch", F.lit(i))))
+                 for i in range(SKETCH // 64))
+    return differ <= most
+
+
+def _linked(buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """``(node, component)`` of nodes with a confirmed link, None without candidates.
+
+    ``buckets`` has a row ``(bucket, node)`` for each member, and ``nodes`` the
+    size, bands and sketch of each node.
+    """
+    other = {"node": "b", "size": "_size", "sketch": "_sketch", "bands": "_bands", "component": "_component"}
+    near = ((F.col("component") != F.col("_component")) & _alike(percent)
+            & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size")))
+    links = groups = None
+    members = buckets.withColumns({"component": F.col("node"), "weight": F.lit(1).cast("long")})
+    for centres in (1, 4, 0):
         counts = members.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("_count"), F.min("node").alias("_least"),
-            F.min("component").alias("_low"), F.max("component").alias("_high"))
-        members = (members.join(counts.where("_low != _high"), "bucket")
-                   .withColumn("_centre", (F.col("node") == F.col("_least"))
-                               | (F.pmod(F.xxhash64("node", F.lit(centres)), F.col("_count")) < centres))
-                   .select("bucket", "node", "size", "component", "_centre").checkpoint())
+            F.min("component").alias("_low"), F.max("component").alias("_high"),
+            F.max(F.struct("weight", "component")).alias("_main"))
+        members = members.join(counts.where("_low != _high"), "bucket")
+        if centres:
+            picked = ((F.col("node") == F.col("_least"))
+                      | (F.pmod(F.xxhash64("node", F.lit(centres)), F.col("_count")) < centres))
+        else:
+            picked = F.col("component") != F.col("_main.component")
+        members = members.select("bucket", "node", "component", picked.alias("_picked")).checkpoint()
         if members.isEmpty():
-            return groups
-        middle = members.where("_centre").select(
-            "bucket", F.col("node").alias("b"), F.col("size").alias("_size"), F.col("component").alias("_component"))
-        near = ((F.col("component") != F.col("_component"))
-                & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size")))
-        pairs = (members.join(middle, "bucket").where(near)
+            break
+        rows = members.join(nodes, "node")
+        # A pair counts in the first bucket that it shares, so it is compared once.
+        first = F.array_min(F.array_intersect("bands", "_bands")) == F.col("bucket")
+        pairs = (rows.join(rows.where("_picked").select("bucket", *[F.col(c).alias(n) for c, n in other.items()]),
+                           "bucket").where(near & (first if not centres else F.lit(True)))
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         found = _confirmed(pairs, sets, percent)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         groups = components(links).checkpoint()
-        members = (members.where("NOT _centre").drop("component", "_centre").join(groups, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
-        centres *= 4
+        weights = groups.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
+        members = (members.where("NOT _picked").select("bucket", "node").join(groups, "node", "left")
+                   .join(weights, "component", "left")
+                   .select("bucket", "node", F.coalesce("component", "node").alias("component"),
+                           F.coalesce("weight", F.lit(1)).alias("weight")))
+    return groups
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -159,12 +192,13 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    signed = texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, set_key binary, bands array<long>"
-                              ).checkpoint()
+    signed = texts.mapInArrow(_signatures(k), "doc_id long, n_shingles long, set_key binary, "
+                              "bands array<long>, sketch array<long>").checkpoint()
     real = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     distinct = real.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    banded = distinct.select("node", "size", F.explode("bands").alias("bucket"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"))
+    banded = distinct.select("node", F.explode("bands").alias("bucket"))
     shared = (banded.groupBy("bucket").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
               .where("_a != _b").select("bucket"))
     buckets = banded.join(shared, "bucket").checkpoint()
@@ -172,7 +206,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(k), "node long, shingles array<long>")
             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
             .checkpoint())
-    groups = _linked(buckets, sets, percent)
+    nodes = (distinct.select("node", "size", "bands", "sketch")
+             .join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi").checkpoint())
+    groups = _linked(buckets, nodes, sets, percent)
     named = real.groupBy("set_key").agg(F.min("doc_id").alias("node"))
     if groups is None:
         named = named.withColumn("component", F.col("node"))
@@ -180,7 +216,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         named = named.join(groups, "node", "left")
     named = named.select("set_key", F.coalesce("component", "node").alias("_component"))
     own = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("_component")), F.col("doc_id"))
-    return (signed.drop("bands").join(named, "set_key", "left")
+    return (signed.drop("bands", "sketch").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
