@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+# The parser stops after the first complete value, so text behind a message would
+# go unseen.  Inside an array that ends with this mark, such text breaks the array.
+_END = "\u241eend of message\u241e"
+
+
 def parse_message(value: Column | str) -> Column:
-    """The message as a VARIANT, null when it is not strict JSON."""
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    """The message as a VARIANT, null when it is not exactly one strict JSON value."""
+    text = F.col(value) if isinstance(value, str) else value
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = ((F.try_variant_get(both, "$[1]", "string") == _END)
+             & F.try_variant_get(both, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _member(v: Column, path: str) -> Column:

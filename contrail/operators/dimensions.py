@@ -5,66 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows
-# and this many bytes of column data; beyond either bound the join stays a
-# shuffle join (which adaptive execution may still turn into a broadcast once
-# it has measured the real size).
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-
-def _payload_bytes(df: DataFrame):
-    """Bytes of column data of each row: text by its UTF-8 length, others by width."""
-    sizes = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.dataType.typeName() in ("string", "binary"):
-            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        else:
-            sizes.append(F.lit(max(field.dataType.defaultSize(), 1)))
-    total = sizes[0]
-    for size in sizes[1:]:
-        total = total + size
-    return total.cast("long")
-
-
-def proven_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                 max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` of column data.
-
-    The count stops after ``max_rows + 1`` rows, so on a plain scan the check
-    stays cheap even when the answer is no.
-    """
-    probe = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.coalesce(F.sum(_payload_bytes(df)), F.lit(0)).alias("bytes"))
-             .first())
-    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if ``proven_small`` holds, else leave it to the planner."""
-    return F.broadcast(df) if proven_small(df, max_rows, max_bytes) else df
-
-
-def dimension_lookup(dim: DataFrame, code: str | None = None, name: str | None = None,
-                     broadcast: bool = True) -> DataFrame:
+def dimension_lookup(dim: DataFrame, code: str | None = None, name: str | None = None) -> DataFrame:
     """``(code, name)`` with one row per non-null code, the greatest name winning.
 
     By default the first two columns are code and name.  Codes compare exactly:
-    case, white space and Unicode as they are.  With ``broadcast`` the lookup
-    is marked for broadcast joins when its raw rows are ``proven_small``; the
-    raw rows bound the lookup from above and the probe stops early on them.
+    case, white space and Unicode as they are.  Spark's own size estimate and
+    adaptive execution decide whether a join broadcasts the lookup.
     """
     code = code or dim.columns[0]
     name = name or dim.columns[1]
     pairs = (dim.select(F.col(code).alias("code"), F.col(name).alias("name"))
              .where(F.col("code").isNotNull()))
-    lookup = pairs.groupBy("code").agg(F.max("name").alias("name"))
-    if broadcast and proven_small(pairs):
-        return F.broadcast(lookup)
-    return lookup
+    return pairs.groupBy("code").agg(F.max("name").alias("name"))
 
 
 def lookup_name(df: DataFrame, lookup: DataFrame, key: str, out: str,
@@ -72,9 +25,7 @@ def lookup_name(df: DataFrame, lookup: DataFrame, key: str, out: str,
     """Left-join a ``(code, name)`` lookup on ``key`` and add the name as ``out``.
 
     One row per input row, never more, since the lookup has one row per code.
-    Codes the lookup lacks, and null codes, get ``default``.  A lookup from
-    ``dimension_lookup`` brings its broadcast mark; any other lookup is left
-    to the planner and adaptive execution.
+    Codes the lookup lacks, and null codes, get ``default``.
     """
     right = lookup.select(F.col("code").alias("_lk_code"), F.col("name").alias("_lk_name"))
     joined = df.join(right, df[key] == right["_lk_code"], "left")

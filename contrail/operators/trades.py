@@ -11,21 +11,8 @@ from contrail.functions.messages import (
 from contrail.functions.text import INTEGER_PATTERN
 
 TRADE_KEYS = ["kafka_partition", "kafka_offset"]
-
-
-def spread(messages: DataFrame) -> DataFrame:
-    """Round-robin a batch whose scan yields fewer partitions than the session has cores.
-
-    Parsing JSON costs far more per row than moving the raw text, so a feed
-    landed as a single large file is spread before parsing.  A stream, or an
-    input that already has enough splits, is returned unchanged (no shuffle).
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+# Epoch seconds of the years 1 to 9999, which a timestamp can hold.
+TIME_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _keys(messages: DataFrame) -> list[str]:
@@ -36,6 +23,7 @@ def trade_columns(v: Column, value: Column) -> list[Column]:
     """Typed trade fields of a parsed message ``v`` whose text is ``value``."""
     when_text = json_text(v, "$.data.datetime")
     seconds = F.when(when_text.rlike(INTEGER_PATTERN), when_text.try_cast("long"))
+    seconds = F.when(seconds.between(*TIME_RANGE), seconds)
     price = json_number(v, "$.data.price")
     amount = json_number(v, "$.data.amount")
     return [
@@ -48,9 +36,25 @@ def trade_columns(v: Column, value: Column) -> list[Column]:
     ]
 
 
+def event_window_stats(messages: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """``trade_window_stats`` of each kind of event, as the messages name it.
+
+    The event is null where it is not a JSON string.
+    """
+    v = F.col("_v")
+    named = _parsed(messages).select(*_keep(
+        is_json_object(v, "$.data"), json_text(v, "$.event").alias("event"),
+        *trade_columns(v, F.lit(None))))
+    return (named.where(F.col("event_time").isNotNull())
+            .groupBy(F.window("event_time", duration).alias("window"), "event")
+            .agg(*window_aggregates())
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "event", "trade_count", "avg_price", "sales_total"))
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     """Keys, the message text and its VARIANT ``_v``, parsed once per message."""
-    return spread(messages).select(*_keys(messages), F.col("value"),
+    return messages.select(*_keys(messages), F.col("value"),
                                    parse_message("value").alias("_v"))
 
 
@@ -80,7 +84,7 @@ def validate_trades(messages: DataFrame) -> DataFrame:
     """Label each message 'ok', 'unparseable', 'missing_field' or 'bad_type'."""
     keys = _keys(messages)
     extra = [c for c in messages.columns if c not in keys and c != "value"]
-    parsed = spread(messages).select(*keys, *extra, "value", parse_message("value").alias("_v"))
+    parsed = messages.select(*keys, *extra, "value", parse_message("value").alias("_v"))
     return parsed.select(*keys, *extra, "value", message_status(F.col("_v")).alias("status"))
 
 

@@ -89,22 +89,22 @@ def run_airline_delay_means(spark: SparkSession, flights_path: str, airlines_pat
     """Per-code mean delay from raw flight lines, as headerless TSV parts.
 
     Short, header and unparseable lines are skipped.  The seen and parsed
-    counts are gathered during the same scan that feeds the means.
+    counts come from the same aggregate as the means.
     """
     labelled = delay_ops.line_delay_status(read_lines(spark, flights_path))
-    obs = Observation("delay_input")
-    observed = labelled.observe(
-        obs,
+    by_code = labelled.groupBy("airline_code").agg(
+        F.avg(F.when(F.col("status") == "ok", F.col("delay"))).cast("double").alias("avg_delay"),
         F.count_if(F.col("status").isin("ok", "bad_number")).alias("seen"),
-        F.count_if(F.col("status") == "ok").alias("parsed"))
-    means = (observed.where(F.col("status") == "ok")
-             .groupBy("airline_code").agg(F.avg("delay").cast("double").alias("avg_delay")))
-    named = dim_ops.lookup_name(means, _airline_lookup(spark, airlines_path),
-                                "airline_code", "airline_name", default="null")
-    write_tsv(named.select("airline_code", "airline_name", "avg_delay"), output_path,
-              header=False, single_file=False, mode=mode)
-    metrics = obs.get
-    return InputCounts(int(metrics.get("seen", 0)), int(metrics.get("parsed", 0)))
+        F.count_if(F.col("status") == "ok").alias("parsed")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        named = dim_ops.lookup_name(by_code.where("parsed > 0"), _airline_lookup(spark, airlines_path),
+                                    "airline_code", "airline_name", default="null")
+        write_tsv(named.select("airline_code", "airline_name", "avg_delay"), output_path,
+                  header=False, single_file=False, mode=mode)
+        counts = by_code.agg(F.sum("seen"), F.sum("parsed")).first()
+    finally:
+        by_code.unpersist()
+    return InputCounts(int(counts[0] or 0), int(counts[1] or 0))
 
 
 def run_top_delay_airlines(spark: SparkSession, results_path: str, n: int = 5) -> DataFrame:
@@ -127,18 +127,22 @@ def run_delay_top5_single_pass(spark: SparkSession, flights_path: str, airlines_
     top = reports.single_pass_top(observed, _airline_lookup(spark, airlines_path), n)
     write_tsv(top.select("airline_code", "airline_name", "avg_delay"), output_path,
               header=False, single_file=True, order=[F.col("avg_delay").asc()], mode=mode)
-    return top, int(obs.get.get("parsed", 0))
+    # Without a usable delay the observed scan can be skipped, and nothing parsed.
+    return top, 0 if top.isEmpty() else int(obs.get.get("parsed", 0))
 
 
 def delay_report_sql(spark: SparkSession, db: str, n: int = 5) -> DataFrame:
     """Top ``n`` known airlines by mean delay over the catalog tables of ``db``."""
-    return spark.sql(DELAY_REPORT_SQL.format(db=f"`{db}`", n=int(n)))
+    return spark.sql(DELAY_REPORT_SQL.format(db="`" + db.replace("`", "``") + "`", n=int(n)))
 
 
 def run_delay_report_sql(spark: SparkSession, db: str, flights_path: str, airlines_path: str,
                          result_table: str, result_path: str, n: int = 5,
-                         reset: bool = True, db_location: str | None = None) -> DataFrame:
-    """The delay report in SQL over external CSV tables, stored as a CSV table."""
+                         reset: bool = False, db_location: str | None = None) -> DataFrame:
+    """The delay report in SQL over external CSV tables, stored as a CSV table.
+
+    ``reset`` first drops the database with all its tables.
+    """
     register_tables(spark, db, flights_path, airlines_path, reset=reset, location=db_location)
     return save_result_table(delay_report_sql(spark, db, n), result_table, result_path)
 
@@ -250,7 +254,7 @@ def run_cancellation_report_nested(spark: SparkSession, flights_path: str, airli
         report = cancel_ops.name_cancellations(rates, airlines, airports)
         rest, chosen = cancel_ops.split_by_airport(report, airport)
         write_json_document(cancel_ops.nest_by_airline(rest), f"{output_path}/output.json", mode,
-                            bare_file=mode == "errorifexists")
+                            bare_file=True)
         write_csv(chosen.select("airline_name", "airline_code", "airport_name", "airport_code",
                                 "cancel_rate"),
                   f"{output_path}/output_csv", header=False, single_file=True,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.flags import cancelled_flag
+from contrail.functions.text import integer_text
 from contrail.operators import airports as airport_ops
 from contrail.operators import cancellations as cancel_ops
 from contrail.operators import delays as delay_ops
@@ -130,6 +132,32 @@ def delay_report_all_airlines(spark: SparkSession, root: str) -> DataFrame:
             .select("rank", "airline_code", "airline_name", "avg_delay"))
 
 
+def delay_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delay per calendar month and airline, ranked within the month."""
+    delays = flights(spark, root).select("month", F.col("airline").alias("airline_code"),
+                                         integer_text(F.col("departure_delay")).alias("delay"))
+    means = (delays.where(F.col("delay").isNotNull()).groupBy("month", "airline_code")
+             .agg(F.avg("delay").alias("avg_delay")))
+    named = dim_ops.lookup_name(means, airlines_lookup(spark, root), "airline_code", "airline_name")
+    place = Window.partitionBy("month").orderBy(F.col("avg_delay").desc(), F.col("airline_code").asc_nulls_last())
+    return named.select("month", F.row_number().over(place).alias("rank"), "airline_code",
+                        "airline_name", "avg_delay")
+
+
+def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled flights per airline and reason, a missing reason being its own group."""
+    cancelled = flights(spark, root).where(cancelled_flag(F.col("cancelled")) == 1)
+    counts = cancelled.groupBy(F.col("airline").alias("airline_code"), "cancellation_reason").agg(
+        F.count(F.lit(1)).alias("cancelled"))
+    named = dim_ops.lookup_name(counts, airlines_lookup(spark, root), "airline_code", "airline_name")
+    return named.select("airline_code", "airline_name", "cancellation_reason", "cancelled")
+
+
+def trade_stats_by_event(spark: SparkSession, root: str) -> DataFrame:
+    """Trade count, mean price and sales of every minute and kind of order event."""
+    return trade_ops.event_window_stats(read_table(spark, root, "trade_messages"))
+
+
 def airline_delay_means(spark: SparkSession, root: str) -> DataFrame:
     """Per-code mean delay from raw lines, named, 'null' for unlisted codes."""
     return line_means_frame(flight_lines(spark, root), airlines_lookup(spark, root))

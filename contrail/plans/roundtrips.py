@@ -34,6 +34,7 @@ def _read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: s
     return (spark.read.options(**ROUND_TRIP_READ_OPTIONS)
             .option("header", "true" if header else "false")
             .option("sep", sep)
+            .option("quote", "" if sep == "\t" else '"')
             .schema(schema)
             .csv(path))
 

@@ -68,17 +68,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
+def publish_single_file(spark: SparkSession, folder: str, target: str, replace: bool = False) -> None:
     """Move the one non-empty ``part-*`` file of ``folder`` to ``target``, then drop ``folder``.
 
     Meant for a staging folder the caller has just written itself; ``target``
-    must not exist yet.
+    must not exist yet, unless ``replace`` allows a file to be replaced.
     """
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
     staged = Path(folder)
     fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     dest = Path(target)
+    if replace and fs.exists(dest) and fs.getFileStatus(dest).isFile():
+        fs.delete(dest, False)
     if fs.exists(dest):
         raise FileExistsError(f"output already exists: {target}")
     parts = [p for p in fs.globStatus(Path(folder.rstrip("/") + "/part-*")) if p.getLen() > 0]
@@ -128,6 +130,16 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [status.getPath().getName() for status in found]
 
 
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``batch=N`` folders below ``folder`` that were written to the end."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    names = [] if found is None else [status.getPath().getParent().getName() for status in found]
+    return sorted(int(name.split("=", 1)[1]) for name in names)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder; callers pass only paths they wrote themselves."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.trades import price_candidates
-from contrail.session import delete_path, list_names
+from contrail.session import delete_path, finished_batches
 from contrail.streaming.leaderboard import price_list, running_top_trades
 from contrail.streaming.sources import read_trade_stream
 from contrail.streaming.windows import trade_windows_from_messages, window_file_layout
@@ -64,11 +64,8 @@ def snapshot_version(snapshot_path: str, batch_id: int) -> str:
 
 def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
     """The most recent window snapshot, or None before the first micro-batch."""
-    names = list_names(spark, f"{snapshot_path.rstrip('/')}/batch=*")
-    if not names:
-        return None
-    last = max(int(n.split("=", 1)[1]) for n in names)
-    return spark.read.parquet(snapshot_version(snapshot_path, last))
+    finished = finished_batches(spark, snapshot_path)
+    return spark.read.parquet(snapshot_version(snapshot_path, finished[-1])) if finished else None
 
 
 def snapshot_stream(aggregated: DataFrame, snapshot_path: str, checkpoint: str,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import (
-    delete_path, list_names, path_exists, read_small_text, write_small_text,
+    delete_path, finished_batches, path_exists, read_small_text, write_small_text,
 )
 
 BOARD_SCHEMA = T.StructType([
@@ -65,14 +65,9 @@ def read_counts(spark: SparkSession, board: str, batch_id: int) -> dict:
     return json.loads(text)
 
 
-def _batch_ids(spark: SparkSession, board: str) -> list[int]:
-    names = list_names(spark, f"{board.rstrip('/')}/batch=*")
-    return sorted(int(n.split("=", 1)[1]) for n in names)
-
-
 def skipped_messages(spark: SparkSession, board: str) -> dict:
     """Messages read and skipped in the latest micro-batch and in total."""
-    ids = _batch_ids(spark, board)
+    ids = finished_batches(spark, board)
     return read_counts(spark, board, ids[-1] if ids else -1)
 
 
@@ -86,7 +81,7 @@ def read_board(spark: SparkSession, board: str, batch_id: int) -> DataFrame:
 
 def latest_board(spark: SparkSession, board: str) -> DataFrame:
     """The most recent list below ``board``, found by listing its versions."""
-    ids = _batch_ids(spark, board)
+    ids = finished_batches(spark, board)
     return read_board(spark, board, ids[-1] if ids else -1)
 
 
@@ -110,6 +105,12 @@ def board_updater(board: str, k: int = 10,
         valid = F.col("status") == "ok"
         fresh = (observed.orderBy(valid.desc(), *candidate_order()).limit(k)
                  .where(valid).select("id", "price", "message"))
+        finished = finished_batches(spark, board)
+        if batch_id > 0 and batch_id - 1 not in finished:
+            raise RuntimeError(f"{board} lacks the list before batch {batch_id}; "
+                               "start with a new board and a new checkpoint")
+        if finished and finished[-1] > batch_id:
+            raise RuntimeError(f"{board} already holds batch {finished[-1]} of another stream")
         previous = read_board(spark, board, batch_id - 1).select("id", "price", "message")
         merged = best_k(previous.unionByName(fresh), k)
         merged.coalesce(1).write.mode("overwrite").parquet(board_version(board, batch_id))

@@ -1,4 +1,4 @@
-"""Small hand-made inputs with known answers: delays, airports, cancellations, trades."""
+"""Small inputs with answers worked out by hand; all rows are made up for these tests."""
 
 from __future__ import annotations
 
@@ -13,164 +13,95 @@ from contrail.operators import trades as T
 from contrail.plans import reports
 from contrail.schemas import FLIGHT_COLUMNS
 
-AIRLINES = [("AA", "American Airlines Inc."), ("AS", "Alaska Airlines Inc."),
-            ("US", "US Airways Inc."), ("UA", "United Air Lines Inc.")]
-AIRPORTS = [("ABE", "Lehigh Valley International Airport"), ("ABR", "Aberdeen Regional Airport"),
-            ("ACT", "Waco Regional Airport"), ("ANC", "Ted Stevens Anchorage International Airport"),
-            ("FAR", "Hector International Airport"), ("LAX", "Los Angeles International Airport")]
-
 
 @pytest.fixture()
-def airlines(spark):
-    return M.dimension_lookup(spark.createDataFrame(AIRLINES, "iata_code string, airline string"))
+def carriers(spark):
+    rows = [("Q1", "Quail Air"), ("Q2", "Heron Lines"), ("Q2", "Heron Airlines"), ("Q9", "Idle Wings")]
+    return M.dimension_lookup(spark.createDataFrame(rows, "iata_code string, airline string"))
 
 
 @pytest.fixture()
-def airports(spark):
-    return M.dimension_lookup(spark.createDataFrame(AIRPORTS, "iata_code string, airport string"))
+def fields(spark):
+    rows = [("NOR", "North Field"), ("SOU", "South Field"), ("EAS", "East Field")]
+    return M.dimension_lookup(spark.createDataFrame(rows, "iata_code string, airport string"))
 
 
-def flights_of(spark, rows, cols):
-    """Flights with only ``cols`` set; every other column is null text."""
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    return df.select(*[F.col(c) if c in cols else F.lit(None).cast("string").alias(c)
+def flights_of(spark, rows, *names):
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    return df.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c)
                        for c in FLIGHT_COLUMNS])
 
 
-def line(fields: dict[int, str], width: int) -> str:
-    return ",".join(fields.get(i, "") for i in range(width))
-
-
-def test_clean_delays(spark, airlines):
-    flights = flights_of(spark, [("AS", "4"), ("AA", "-5"), ("US", "1"), ("AA", "5"), ("AS", "8")],
-                         ["airline", "departure_delay"])
-    means = {r.airline_code: r.avg_delay for r in reports.delay_means(flights).collect()}
-    assert means == {"AA": 0.0, "AS": 6.0, "US": 1.0}
-    report = reports.delay_report_frame(flights, airlines, 5).collect()
-    ranked = sorted(report, key=lambda r: -r.avg_delay)
-    assert [r.airline_code for r in ranked] == ["AS", "US", "AA"]
-    assert ranked[0].airline_name == "Alaska Airlines Inc."
-
-
-def test_dirty_delay_lines(spark, airlines):
-    # Made-up raw lines: short, unlisted, non-numeric and empty delays.
-    lines = [
-        "free text",                                   # one field: too short
-        "free text,more",                              # two fields
-        line({0: "2015", 4: "AS", 11: "8"}, 31),
-        line({0: "2015", 4: "AS", 11: "11"}, 12),
-        line({0: "2015", 4: "XX", 11: "2"}, 12),       # unlisted carrier
-        line({0: "2015", 4: "AS", 11: "late"}, 31),    # not a number
-        line({0: "2015", 4: "AS", 11: ""}, 31),        # empty delay
-        "junk,junk",
-    ]
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
-    means = {r.airline_code: (r.airline_name, r.avg_delay)
-             for r in reports.line_means_frame(df, airlines).collect()}
-    assert means == {"AS": ("Alaska Airlines Inc.", 9.5), "XX": ("null", 2.0)}
-    counts = D.delay_input_counts(df).first()
-    assert (counts.seen, counts.parsed, counts.bad_number) == (4, 3, 1)
-    status = [r.status for r in D.line_delay_status(df).collect()]
-    assert status == ["too_short", "too_short", "ok", "ok", "ok", "bad_number", "empty_delay",
-                      "too_short"]
-
-
-def popular_rows(month2_a1: int):
-    counts = {1: {"A1": 2, "ABR": 3, "FAR": 2}, 2: {"A1": month2_a1, "ABR": 2},
-              3: {"A1": 1, "FAR": 2}, 4: {"ABR": 4}}
-    return [(str(m), code) for m, per in counts.items() for code, n in per.items()
-            for _ in range(n)]
-
-
-def _arrivals(spark, month2_a1):
-    df = spark.createDataFrame(popular_rows(month2_a1), "month string, destination_airport string")
-    return A.monthly_arrivals(df.select(F.col("month").cast("int").alias("month"),
-                                        "destination_airport"))
-
-
-def test_busiest_airport_one_per_month(spark, airports):
-    winners = reports.busiest_by_month_frame(_arrivals(spark, 2), airports)
-    got = {r.month: (r.airport_code, r.airport_name, r.flights) for r in winners.collect()}
-    assert got == {1: ("ABR", "Aberdeen Regional Airport", 3), 2: ("A1", "Unknown", 2),
-                   3: ("FAR", "Hector International Airport", 2),
-                   4: ("ABR", "Aberdeen Regional Airport", 4)}
-
-
-def test_busiest_airports_keep_ties(spark, airports):
-    tied = A.busiest_airports_with_ties(_arrivals(spark, 2)).where("month = 2").collect()
-    assert sorted(r.airport_code for r in tied) == ["A1", "ABR"]
-    report = reports.popular_airports_frame(_arrivals(spark, 3), airports)
-    got = {(r.month, r.airport_code): r.flights for r in report.collect()}
-    assert got == {(1, "ABR"): 3, (2, "A1"): 3, (3, "FAR"): 2, (4, "ABR"): 4}
-
-
-def test_month_profiles(spark, airports):
-    profile = {r.airport_code: list(r.counts)
-               for r in A.airport_month_profile(_arrivals(spark, 3), airports).collect()}
-    assert profile["ABR"] == [3, 2, 0, 4] + [0] * 8
-    assert profile["FAR"] == [2, 0, 2] + [0] * 9
-    assert profile["ABE"] == [0] * 12
-    assert "A1" not in profile
-    assert len(profile) == len(AIRPORTS)
-
-
-CANCEL_ROWS = ([("AA", "ANC", "0")] * 2 + [("AS", "ACT", "1")] + [("AS", "ANC", "0"), ("AS", "ANC", "1")]
-               + [("AS", "LAX", "1")] + [("AS", "LAX", "0")] * 3 + [("US", "ACT", "0")] * 2
-               + [("US", "LAX", "0")])
-
-
-def test_cancellation_known_answer(spark, airlines, airports):
-    flights = flights_of(spark, CANCEL_ROWS, ["airline", "origin_airport", "cancelled"])
-    rates = C.cancellation_rates(flights)
-    report = C.name_cancellations(rates, airlines, airports)
-    got = {(r.airline_code, r.airport_code): r.cancel_rate for r in report.collect()}
-    assert got == {("AA", "ANC"): 0.0, ("AS", "ACT"): 1.0, ("AS", "ANC"): 0.5,
-                   ("AS", "LAX"): 0.25, ("US", "ACT"): 0.0, ("US", "LAX"): 0.0}
-    totals = {r.airline_code: r.flights for r in C.flights_per_airline(rates, airlines).collect()}
-    assert totals == {"AA": 2, "AS": 7, "US": 3, "UA": 0}
-    rest, chosen = C.split_by_airport(report, "Waco Regional Airport")
-    assert sorted((r.airline_code, r.airport_code) for r in chosen.collect()) == [
-        ("AS", "ACT"), ("US", "ACT")]
-    assert rest.count() == 4
-    ordered = C.sort_cancellations(report).orderBy("position").collect()
-    assert [(r.airline_code, r.airport_code) for r in ordered] == [
-        ("AA", "ANC"), ("AS", "ACT"), ("AS", "ANC"), ("AS", "LAX"), ("US", "ACT"), ("US", "LAX")]
-    assert [r.position for r in ordered] == [1, 2, 3, 4, 5, 6]
-    nested = {r.code: [(a.code, a.cancelRate) for a in r.airports]
-              for r in C.nest_by_airline(report).collect()}
-    assert nested["AS"] == [("ACT", 1.0), ("ANC", 0.5), ("LAX", 0.25)]
-    assert nested["US"] == [("ACT", 0.0), ("LAX", 0.0)]
-
-
-def trade_messages(spark):
-    # Made up for the test: a subscription handshake then seven orders.
-    orders = [(1, 1.0, 1.5), (2, 2.5, 2.0), (3, 1.0, 3.5), (4, 3.5, 4.4), (5, 1.5, 5.0),
-              (6, 0.5, 6.0), (7, 1.0, 7.0)]
-    values = ['{"event":"subscription_succeeded","channel":"live_orders_test","data":{}}']
-    for i, amount, price in orders:
-        ts = 1608586975 if i <= 3 else 1608586976
-        values.append('{"data":{"id":%d,"id_str":"%d","order_type":0,"datetime":"%d",'
-                      '"microtimestamp":"%d000000","amount":%s,"amount_str":"%s","price":%s,'
-                      '"price_str":"%s"},"channel":"live_orders_test","event":"order_created"}'
-                      % (i, i, ts, ts, amount, amount, price, price))
-    rows = [(0, n, v) for n, v in enumerate(values)]
-    return spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
-
-
-def test_trade_window_known_answer(spark):
-    stats = T.trade_window_stats(T.parse_trades(trade_messages(spark))).collect()
-    assert len(stats) == 1
-    w = stats[0]
-    assert w.trade_count == 7
-    assert w.avg_price == pytest.approx(4.2, abs=1e-3)
-    assert w.sales_total == pytest.approx(42.9, abs=1e-3)
-    assert w.window_start.strftime("%Y-%m-%d %H:%M") == "2020-12-21 21:42"
-
-
-def test_top_trades_and_status(spark):
-    msgs = trade_messages(spark)
-    top = T.top_trades(T.parse_trades(msgs), 3).orderBy("rank").collect()
-    assert [r.id for r in top] == ["7", "6", "5"]
-    status = {r.kafka_offset: r.status for r in T.validate_trades(msgs).collect()}
-    assert status[0] == "missing_field"
-    assert all(status[i] == "ok" for i in range(1, 8))
+def test_mean_delays_rank_and_take_the_greatest_name(spark, carriers):
+    rows = [("Q1", "30"), ("Q1", "-10"), ("Q2", "+7"), ("Q2", "12.0"), ("Q7", "90"), (None, "1"), ("Q1", None)]
+    report = reports.delay_report_frame(flights_of(spark, rows, "airline", "departure_delay"), carriers, None)
+    got = {r.airline_code: (r.airline_name, r.avg_delay) for r in report.collect()}
+    assert got == {"Q1": ("Quail Air", 10.0), "Q2": ("Heron Lines", 7.0), "Q7": ("Unknown", 90.0),
+                   None: ("Unknown", 1.0)}
+
+
+def test_raw_lines_are_labelled_and_averaged(spark, carriers):
+    def landed(code: str, delay: str) -> str:
+        return ",".join(["2016", "6", "1", "3", code, "17", "N1", "NOR", "SOU", "0900", "0905", delay, "tail"])
+
+    texts = [landed("Q2", "20"), landed("Q2", "25"), landed("Q5", "-3"), landed("Q1", "soon"), landed("Q1", ""), "x,y"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert [r.status for r in D.line_delay_status(lines).collect()] == [
+        "ok", "ok", "ok", "bad_number", "empty_delay", "too_short"]
+    got = {r.airline_code: (r.airline_name, r.avg_delay) for r in reports.line_means_frame(lines, carriers).collect()}
+    assert got == {"Q2": ("Heron Lines", 22.5), "Q5": ("null", -3.0)}
+    assert tuple(D.delay_input_counts(lines).first()) == (4, 3, 1)
+
+
+@pytest.fixture()
+def arrivals(spark):
+    landings = [(7, "SOU")] * 5 + [(7, "NOR")] * 5 + [(7, "EAS")] + [(11, "EAS")] * 2 + [(11, "ZZZ")] * 3
+    return A.monthly_arrivals(spark.createDataFrame(landings, "month int, destination_airport string"))
+
+
+def test_month_leaders_with_and_without_ties(arrivals, fields):
+    single = {r.month: (r.airport_code, r.airport_name, r.flights)
+              for r in reports.busiest_by_month_frame(arrivals, fields).collect()}
+    assert single == {7: ("NOR", "North Field", 5), 11: ("ZZZ", "Unknown", 3)}
+    tied = {(r.month, r.airport_code) for r in A.busiest_airports_with_ties(arrivals).collect()}
+    assert tied == {(7, "NOR"), (7, "SOU"), (11, "ZZZ")}
+
+
+def test_profiles_hold_every_listed_airport(arrivals, fields):
+    profile = {r.airport_code: list(r.counts) for r in A.airport_month_profile(arrivals, fields).collect()}
+    assert profile == {"NOR": [0] * 6 + [5] + [0] * 5, "SOU": [0] * 6 + [5] + [0] * 5,
+                       "EAS": [0] * 6 + [1, 0, 0, 0, 2, 0]}
+
+
+def test_cancellation_shares(spark, carriers, fields):
+    rows = ([("Q1", "EAS", "1.0")] * 3 + [("Q1", "EAS", "0")] + [("Q2", "NOR", "")] * 4
+            + [("Q2", "NOR", "1")] + [("Q2", "EAS", None)])
+    rates = C.cancellation_rates(flights_of(spark, rows, "airline", "origin_airport", "cancelled"))
+    report = C.name_cancellations(rates, carriers, fields)
+    assert {(r.airline_code, r.airport_name): r.cancel_rate for r in report.collect()} == {
+        ("Q1", "East Field"): 0.75, ("Q2", "North Field"): 0.2, ("Q2", "East Field"): 0.0}
+    totals = {r.airline_code: r.flights for r in C.flights_per_airline(rates, carriers).collect()}
+    assert totals == {"Q1": 4, "Q2": 6, "Q9": 0}
+    rest, chosen = C.split_by_airport(report, "North Field")
+    assert (rest.count(), chosen.count()) == (2, 1)
+    nested = {r.code: [a.code for a in r.airports] for r in C.nest_by_airline(report).collect()}
+    assert nested == {"Q1": ["EAS"], "Q2": ["NOR", "EAS"]}
+
+
+@pytest.fixture()
+def feed(spark):
+    values = ['{"event":"hello","data":{}}'] + [
+        '{"event":"order_created","data":{"id_str":"%s","datetime":"%d","price":%s,"amount":%s}}' % row
+        for row in [("a", 1700000040, 10, 2), ("b", 1700000099, 20, 0.5), ("c", 1700000100, 20, 1)]]
+    return spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
+                                 "kafka_partition int, kafka_offset long, value string")
+
+
+def test_minutes_of_a_feed(feed):
+    stats = sorted(tuple(r)[2:] for r in T.trade_window_stats(T.parse_trades(feed)).collect())
+    assert stats == [(1, 20.0, 20.0), (2, 15.0, 30.0)]
+    assert {r.event for r in T.event_window_stats(feed).collect()} == {"order_created"}
+
+
+def test_dearest_orders(feed):
+    assert [r.id for r in T.top_trades(T.parse_trades(feed), 2).orderBy("rank").collect()] == ["c", "b"]

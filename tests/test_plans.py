@@ -53,16 +53,12 @@ def test_top_k_is_a_bounded_sort(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
-def test_lookups_broadcast_by_proof_not_by_estimate(spark, sf001):
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    try:
-        text = formatted(reports.cancellation_report(spark, sf001))
-    finally:
-        spark.conf.set(key, before)
-    assert "SortMergeJoin" not in text
-    assert text.count("BroadcastHashJoin") >= 2
+def test_building_a_lookup_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("lookup", "lookup")
+    reports.airlines_lookup(spark, sf001)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("lookup")
+    # Reading the schema of a parquet file may take one small job; counting rows would add more.
+    assert len(jobs) <= 1
 
 
 def test_month_filter_reaches_the_scan(spark, sf001):

@@ -129,15 +129,19 @@ def test_line_status_fields_count(spark):
     assert [r.fields for r in D.line_delay_status(lines).collect()] == [1, 3]
 
 
-def test_broadcast_only_behind_a_size_bound(spark):
-    small = spark.createDataFrame([("AA", "American"), ("AS", "Alaska")], "code string, name string")
-
-    def hinted(df) -> bool:
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            df.explain("extended")
-        return "strategy=broadcast" in out.getvalue()
-
-    assert hinted(M.bounded_broadcast(small))
-    assert not hinted(M.bounded_broadcast(small, max_rows=1))
-    assert not hinted(M.bounded_broadcast(small, max_bytes=10))
+def test_text_behind_a_message_is_unparseable(spark):
+    # Made-up messages: one valid order, then the same with something behind it.
+    order = '{"data":{"id_str":"5","price":2.5,"datetime":"1700000000"}}'
+    rows = [order, order + " ", order + " trailing", order + "}", order + order, order + "," + order]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(rows)],
+                               "kafka_partition int, kafka_offset long, value string")
+    status = {r.kafka_offset: r.status for r in T.validate_trades(df).collect()}
+    assert [status[i] for i in range(6)] == ["ok", "ok"] + ["unparseable"] * 4
+
+
+def test_datetime_out_of_range_is_null(spark):
+    # Made-up message whose seconds are in fact microseconds.
+    value = '{"data":{"id_str":"5","price":2.5,"datetime":"1700000000000000"}}'
+    df = spark.createDataFrame([(0, 0, value)], "kafka_partition int, kafka_offset long, value string")
+    row = T.parse_trades(df).first()
+    assert row.event_time is None and row.price == 2.5
