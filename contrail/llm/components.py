@@ -29,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
-        edges = _star(_star(edges, large=True).where("a != b").distinct(), large=False)
+        edges = _star(_star(edges, large=True).where("a != b"), large=False)
         edges = edges.where("a != b").distinct().checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:

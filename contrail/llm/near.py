@@ -3,10 +3,10 @@
 Each permutation gives two signature values, the smallest and the greatest
 hash, so half as many hash evaluations fill the bands.  Documents that agree
 in a band are candidates unless one-bit sketches of their signatures differ too
-much, and a link counts only if the full shingle sets confirm it.  Inside a band's bucket, members first meet one centre and then a
-few, which joins most of a group of copies.  After that, only members outside
-the bucket's largest component meet the others, so large groups need few
-comparisons and no candidate pair of two components goes untested.
+much, and a link counts only if the full shingle sets confirm it.  Inside a band's bucket, members first meet a few
+centres, which joins most of a group of copies.  After that, only members
+outside the bucket's largest component meet the others, so large groups need
+few comparisons and no candidate pair of two components goes untested.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from contrail.sources.tables import read_table
 BANDS, ROWS = 24, 5
 #: Bits of a set's sketch, one for each value of its min-max signature.
 SKETCH = 1024
+#: About how many shingles the members of a block hold together.
+BLOCK = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
 _PERMUTATIONS = _random.integers(0, 2**31, SKETCH // 2).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,13 +118,47 @@ def _sets(k: int):
     return run
 
 
+def _overlapping(percent: int):
+    """Keep the pairs of each tile whose sets overlap by ``percent`` of their union."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for nodes, sets, pairs in zip(*(batch.column(c) for c in ("nodes", "sets", "pairs"))):
+                place = {node: i for i, node in enumerate(nodes.values.to_pylist())}
+                ends = np.cumsum([0] + pc.list_value_length(sets.values).to_pylist())
+                _, codes = np.unique(sets.values.flatten().to_numpy(), return_inverse=True)
+                own = [codes[start:end] for start, end in zip(ends, ends[1:])]
+                marked, last = np.zeros(len(codes), bool), None
+                for pair in sorted(zip(*(part.to_pylist() for part in pairs.values.flatten()))):
+                    x, y = (own[place[node]] for node in pair)
+                    if pair[0] != last:
+                        marked[:], last = False, pair[0]
+                        marked[x] = True
+                    both = np.count_nonzero(marked[y])
+                    if 100 * both >= percent * (len(x) + len(y) - both):
+                        found.append(pair)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], names=["a", "b"])
+    return run
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap by ``percent`` of their union."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y"))
-    both = F.size(F.array_intersect("_x", "_y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("_x") + F.size("_y") - both)).select("a", "b"))
+    """The pairs ``(a, b, bucket, blocks)`` whose full sets overlap by ``percent`` of their union.
+
+    Pairs are compared in tiles of two blocks of a bucket, so a set travels
+    once to each tile that needs it and not once for each pair.
+    """
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), "blocks")
+
+    tiled = pairs.select(F.struct("bucket", block("a").alias("i"), block("b").alias("j")).alias("tile"), "a", "b")
+    needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
+    filled = (needed.join(sets, "node").groupBy("tile")
+              .agg(F.collect_list(F.struct("node", "shingles")).alias("_members")))
+    listed = tiled.groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    return (filled.join(listed, "tile")
+            .select(F.col("_members.node").alias("nodes"), F.col("_members.shingles").alias("sets"), "pairs")
+            .mapInArrow(_overlapping(percent), "a long, b long"))
 
 
 def _alike(percent: int) -> Column:
@@ -146,9 +182,9 @@ def _linked(buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     other = {"node": "b", "size": "_size", "sketch": "_sketch", "bands": "_bands", "component": "_component"}
     near = ((F.col("component") != F.col("_component")) & _alike(percent)
             & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size")))
-    links = groups = None
+    groups = None
     members = buckets.withColumns({"component": F.col("node"), "weight": F.lit(1).cast("long")})
-    for centres in (1, 4, 0):
+    for centres in (4, 0):
         counts = members.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("_count"), F.min("node").alias("_least"),
             F.min("component").alias("_low"), F.max("component").alias("_high"),
@@ -163,14 +199,17 @@ def _linked(buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
         if members.isEmpty():
             break
         rows = members.join(nodes, "node")
+        blocks = rows.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
         # A pair counts in the first bucket that it shares, so it is compared once.
         first = F.array_min(F.array_intersect("bands", "_bands")) == F.col("bucket")
         pairs = (rows.join(rows.where("_picked").select("bucket", *[F.col(c).alias(n) for c, n in other.items()]),
                            "bucket").where(near & (first if not centres else F.lit(True)))
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        found = _confirmed(pairs, sets, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        groups = components(links).checkpoint()
+                 .groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+                 .agg(F.min("bucket").alias("bucket")))
+        links = _confirmed(pairs.join(blocks, "bucket"), sets, percent)
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = components(links.checkpoint()).checkpoint()
         weights = groups.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
         members = (members.where("NOT _picked").select("bucket", "node").join(groups, "node", "left")
                    .join(weights, "component", "left")
