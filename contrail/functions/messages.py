@@ -50,6 +50,10 @@ def is_json_number(v: Column, path: str) -> Column:
     return F.coalesce(t.isin(*NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
+def is_json_integer(v: Column, path: str) -> Column:
+    return F.coalesce(_type_of(v, path).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"), F.lit(False))
+
+
 def is_json_string(v: Column, path: str) -> Column:
     return F.coalesce(_type_of(v, path) == "STRING", F.lit(False))
 

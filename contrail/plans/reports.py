@@ -16,6 +16,7 @@ from contrail.operators import airports as airport_ops
 from contrail.operators import cancellations as cancel_ops
 from contrail.operators import delays as delay_ops
 from contrail.operators import dimensions as dim_ops
+from contrail.operators import fills as fill_ops
 from contrail.operators import trades as trade_ops
 from contrail.sources.files import positional_fields
 from contrail.sources.tables import read_table
@@ -327,3 +328,14 @@ def top_trades(spark: SparkSession, root: str) -> DataFrame:
 def trade_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute trade count, mean price and sales value."""
     return trade_ops.trade_window_stats(parse_trades(spark, root))
+
+
+def executed_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute market bars of the executed trades."""
+    return fill_ops.trade_bars(fill_ops.counted_fills(read_table(spark, root, "fill_messages")))
+
+
+def order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every order was executed, and whether it is filled, deleted or open."""
+    fills = fill_ops.counted_fills(read_table(spark, root, "fill_messages"))
+    return fill_ops.order_outcomes(trade_messages(spark, root), fills)

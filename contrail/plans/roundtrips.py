@@ -10,11 +10,13 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cancellations as cancel_ops
+from contrail.operators import history, lateness
 from contrail.plans import jobs, reports
 from contrail.schemas import NESTED_AIRLINE
 from contrail.session import fresh_dir
@@ -104,3 +106,17 @@ def hourly_flight_reports(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run of both flight reports into a fresh output folder."""
     return jobs.run_flight_reports(spark, root, fresh_dir(spark, "flight-reports"),
                                    DEFAULT_RUN_TIME)
+
+
+def load_flight_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per flight, from a history table loaded with all landed lines."""
+    path = fresh_dir(spark, "flight-history")
+    history.load_flights(reports.flight_lines(spark, root), path)
+    return history.flight_history(spark, path)
+
+
+def predict_late_departures(spark: SparkSession, root: str) -> DataFrame:
+    """The flights of 2016 with their chance of a late start, by a stored model of 2015."""
+    flights, path = reports.flights(spark, root), fresh_dir(spark, "lateness")
+    lateness.learn_lateness(flights.where("year = 2015")).write().save(path)
+    return lateness.score_lateness(flights.where("year = 2016"), PipelineModel.load(path))

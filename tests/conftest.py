@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -69,6 +70,8 @@ def normalise(value):
         return None if math.isnan(value) else float(f"{value:.10g}")
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
+    if type(value) is date:
+        value = datetime(value.year, value.month, value.day)
     if getattr(value, "tzinfo", None) is not None:
         value = value.replace(tzinfo=None)
     try:

@@ -9,7 +9,7 @@ from contrail.plans import reports, roundtrips
 from contrail.plans.reference import reference_names, reference_sql
 from tests.conftest import assert_same_rows, normalise
 
-TABLES = ["flights", "flight_lines", "airlines", "airports", "trade_messages"]
+TABLES = ["flights", "flight_lines", "airlines", "airports", "trade_messages", "fill_messages"]
 NAMES = [n for n in reference_names() if hasattr(reports, n) or hasattr(roundtrips, n)]
 
 
