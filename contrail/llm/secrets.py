@@ -19,6 +19,8 @@ from contrail.sources.tables import read_table
 
 WHITE = r"[\x20\x09-\x0D]+"
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+#: The places within a word where a further assignment begins, as in a=1&b=2 or {"a":1,"b":2}.
+NEXT_ASSIGNMENT = r"(?<=[&,;?#|])(?=[^&,;?#|=:]*[=:])"
 #: Names to which people assign secrets.
 SECRET_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
 #: Letter groups that fill ordinary words of several European languages.
@@ -33,6 +35,19 @@ def _share(text: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.length(text)
 
 
+def _led_candidates(part: Column) -> Column:
+    """The candidates of a part of a word, each with what leads to it.
+
+    That is the text up to the second candidate, as the first one may be a name,
+    and the candidate just before with the text between.
+    """
+    found, gaps = F.regexp_extract_all(part, F.lit(CANDIDATE), F.lit(0)), F.split(part, CANDIDATE)
+    first = F.concat(F.get(found, F.lit(0)), F.get(gaps, F.lit(1)))
+    return F.transform(found, lambda x, i: F.struct(x.alias("candidate"), F.concat_ws(
+        " ", F.get(gaps, F.lit(0)), F.when(i > 0, first),
+        F.concat(F.get(found, i - 1), F.get(gaps, i))).alias("lead")))
+
+
 def secret_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     """One row per candidate: ``doc_id, place, candidate`` and the features.
 
@@ -46,13 +61,15 @@ def secret_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame
     places = F.filter(F.sequence(F.lit(0), F.size("_w") - 1),
                       lambda i: (F.length(F.get("_w", i)) >= 16) & F.get("_w", i).rlike(CANDIDATE))
     near = F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.get("_w", i).alias("word"),
-        F.concat_ws(" ", F.get("_w", i - 2), F.get("_w", i - 1)).alias("before")))
-    rows = rows.select("doc_id", "_path", F.explode(near).alias("_n"))
-    rows = rows.select("doc_id", "_path", "_n.*").withColumn(
-        "candidate", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
+        i.alias("place"), F.split(F.get("_w", i), NEXT_ASSIGNMENT).alias("parts"),
+        F.get("_w", i).rlike("[\"'`]").alias("in_quotes"),
+        F.concat_ws(" ", F.get("_w", i - 2), F.get("_w", i - 1),
+                    F.get(F.split(F.get("_w", i), CANDIDATE, 2), F.lit(0))).alias("before")))
+    rows = rows.select("doc_id", "_path", F.explode(near).alias("_n")).select("doc_id", "_path", "_n.*")
+    rows = rows.withColumn("part", F.explode("parts")).drop("parts")
+    rows = rows.withColumn("_c", F.explode(_led_candidates(F.col("part")))).select("*", "_c.*")
     text = F.col("candidate")
-    before = F.concat_ws(" ", "before", F.regexp_extract("word", r"^(.*?)" + CANDIDATE, 1))
+    before = F.concat_ws(" ", "before", "lead")
     return rows.select(
         "doc_id", "place", "candidate",
         F.least(F.length(text), F.lit(200)).cast("double").alias("length"),
@@ -65,7 +82,7 @@ def secret_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame
         F.col("_path").rlike("(?i)(test|example|sample|mock|fixture)").cast("double").alias("test_path"),
         before.rlike(SECRET_NAME).cast("double").alias("named"),
         before.rlike("[=:]").cast("double").alias("assigned"),
-        F.col("word").rlike("[\"'`]").cast("double").alias("quoted"))
+        F.col("in_quotes").cast("double").alias("quoted"))
 
 
 def label_by_assignment(candidates: DataFrame) -> DataFrame:

@@ -73,6 +73,20 @@ def test_secrets_are_found_and_replaced(spark, no_docs):
     assert secrets.scan_secrets(no_docs).count() == 0
 
 
+def test_secrets_behind_other_long_strings(spark):
+    # Made-up credentials in the forms that settings, links and minified JSON give them.
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "https://api.example.com/v1/customers/list?access_token={}",
+             '{{"customer_identifier":"none","token":"{}"}}', "LONG_SERVICE_TOKEN={}.{}.{}",
+             'LONG_SERVICE_TOKENS=["{}","{}","{}"]', "token={}"]
+    keys = [[f"{(i * 3 + j + 1) * 7919:08x}" * 4 for j in range(3)] for i in range(60)]
+    rows = [(i, f"see {forms[i % 6].format(*k)} and extraordinarilylongword here") for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {(i, k) for i, ks in enumerate(keys) for k in ks if k in rows[i][1]}
+    labelled = secrets.label_by_assignment(secrets.secret_candidates(docs)).where("label = 1")
+    assert {(r.doc_id, r.candidate) for r in labelled.collect()} == want
+    assert {(r.doc_id, r.secret) for r in secrets.scan_secrets(docs).collect()} == want
+
+
 def test_statistics_equal_brute_force(spark, docs, no_docs, no_labels):
     texts = {0: "a b c a b c a b c # !", 1: "x y z\nx y z\n\n  \nq x y z"} | {
         r.doc_id + 10: r.text for r in docs.collect()}
