@@ -12,7 +12,6 @@ one of a few patterns.  A document's score weighs its accepted clauses.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,7 +37,8 @@ SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.spl
 PATTERNS = ("plain", "targeted", "negated", "reported")
 #: How many words a negation, a reporting verb or a target reaches.
 REACH = {NEGATION: 2, REPORT: 6, TARGET: 3}
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: What words consist of, both for learning and for scoring.
+LETTER = r"\p{L}"
 _SHORTEST, _LONGEST = 4, 10
 
 
@@ -64,6 +64,30 @@ def clause_weights(clause: list[tuple[int, float]]) -> Counter:
     return found
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """All words and clause ends of the texts, in order.
+
+    Returns their numbers, where each text ends among them, and the name of
+    each number; a line feed stands for the end of a clause.
+    """
+    tokens = pc.split_pattern(pc.replace_substring(texts, "\n", " \n ").cast(pa.large_string()), " ")
+    coded = pc.list_flatten(tokens).dictionary_encode()
+    # Each distinct token is taken apart once.
+    parts = pc.replace_substring_regex(coded.dictionary, r"[.!?;:](\s|\z)", "\n")
+    parts = pc.replace_substring_regex(parts, rf"[^{LETTER}\n]+", " ")
+    parts = pc.split_pattern(pc.replace_substring(parts, "\n", " \n "), " ")
+    names = pc.list_flatten(parts).dictionary_encode()
+    numbered = pa.LargeListArray.from_arrays(parts.offsets.cast(pa.int64()), names.indices)
+    found = numbered.take(coded.indices)
+    index = pc.list_flatten(found).to_numpy()
+    names = names.dictionary.to_pylist()
+    kept = np.array([name != "" for name in names], bool)[index]
+    # From the end of each text in tokens to its end in parts, and then in those kept.
+    ends = np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))])[ends]
+    return index[kept], np.concatenate([[0], np.cumsum(kept)])[ends], names
+
+
 @dataclass
 class ToxicityModel:
     """Weights of word beginnings (a whole word ends in a space) and of the patterns."""
@@ -71,12 +95,9 @@ class ToxicityModel:
     lexicon: dict[str, float]
     pattern_weights: np.ndarray | None = None
 
-    def symbol(self, token: str) -> tuple[int, float]:
-        """The symbol and weight of a token, read without its punctuation."""
-        found = _LETTERS.search(token)
-        if not found:
-            return OTHER, 0.0
-        word = found[0].lower()
+    def symbol(self, word: str) -> tuple[int, float]:
+        """The symbol and weight of a word."""
+        word = word.lower()
         spelled, weight = word + " ", None
         for end in range(min(len(spelled), _LONGEST), _SHORTEST - 1, -1):
             weight = self.lexicon.get(spelled[:end])
@@ -88,14 +109,10 @@ class ToxicityModel:
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Pattern weights of each text, as sums and by length."""
-        texts = pc.replace_substring(texts, "\n", " . ").cast(pa.large_string())
-        tokens = pc.split_pattern(texts, " ")
-        ends = np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
-        coded = pc.list_flatten(tokens).dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        index, ends, names = _words(texts)
         symbols = [self.symbol(name) for name in names]
-        index = coded.indices.to_numpy()
-        breaks = np.array([name[-1:] in ".!?;:" for name in names], bool)[index]
+        breaks = np.array([name == "\n" for name in names], bool)[index]
+        spelled = ~breaks
         breaks[ends[ends > 0] - 1] = True
         hits = np.flatnonzero(np.array([s in (INSULT, THREAT) for s, _ in symbols], bool)[index])
         stops = np.flatnonzero(breaks)
@@ -105,7 +122,6 @@ class ToxicityModel:
             doc = int(np.searchsorted(ends, start, side="right"))
             for name, weight in clause_weights([symbols[i] for i in index[start:stops[stop] + 1]]).items():
                 sums[doc, PATTERNS.index(name)] += weight
-        spelled = np.array([bool(_LETTERS.search(name)) for name in names], bool)[index]
         lengths = np.diff(np.concatenate([[0], np.cumsum(spelled)])[np.concatenate([[0], ends])])[:, None] + 20
         return np.hstack([np.log1p(sums), np.log1p(sums / lengths * 100),
                           np.log1p(sums.sum(axis=1, keepdims=True)), np.log(lengths)])
@@ -141,7 +157,7 @@ def _lexicon(sample: DataFrame, max_entries: int, least_docs: int) -> dict[str,
 
     A longer beginning is listed too where its weight has the other sign.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(LETTER + "+"), F.lit(0)), F.lower))
     pieces = F.array_distinct(F.flatten(F.transform(
         F.filter(words, lambda w: F.length(w) >= _SHORTEST),
         lambda w: F.transform(F.sequence(F.lit(_SHORTEST), F.least(F.length(w) + 1, F.lit(_LONGEST))),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,16 @@ def test_clauses():
     assert toxicity.clause_weights([(toxicity.NEGATION, 0.0), insult]) == {"negated": 2.0}
     assert toxicity.clause_weights([(toxicity.REPORT, 0.0), other, insult]) == {"reported": 2.0}
     assert toxicity.clause_weights([(toxicity.TARGET, 0.0), (toxicity.THREAT, 1.0)]) == {"targeted": 1.0}
+
+
+def test_every_word_of_a_text_counts():
+    # Made-up insults.
+    model = toxicity.ToxicityModel({})
+    texts = ["you idiot", "you\tidiot", "l'idiot you", "well-known/idiot you", "", " ", "42 -", "fine. x", "idiot.\tyou 3.5",
+             "a\tb\tc\tyou\tidiot"]
+    sums = np.expm1(model.features(pa.array(texts))[:, :4])
+    targeted, plain = toxicity.PATTERNS.index("targeted"), toxicity.PATTERNS.index("plain")
+    assert np.allclose(sums[:, targeted], [3, 3, 3, 3, 0, 0, 0, 0, 0, 3])
+    assert np.allclose(sums[:, plain], [0, 0, 0, 0, 0, 0, 0, 0, 3, 0])
+    lengths = np.exp(model.features(pa.array(["a\tb c-d", "", "1 2"]))[:, -1]) - 20
+    assert np.allclose(lengths, [4, 0, 0])
