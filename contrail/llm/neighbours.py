@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by NN-descent and greedy graph search.
 
 Equal vectors share one node.  A first graph links nodes that fall on the same
-side of some random planes.  Each round of NN-descent then joins the graph with
-itself: neighbours of a node are introduced to each other and keep the nearest
-they have met.  A query starts from its own node, or from random ones, and
-keeps walking to the neighbours of the nearest nodes it has seen.
+side of some random planes, and nodes dealt into the same random part, so that
+a node far from all others has links too.  Each round of NN-descent then joins
+the graph with itself: neighbours of a node are introduced to each other and
+keep the nearest they have met.  A query starts from its own node and keeps
+walking to the neighbours of the nearest nodes it has seen.
 """
 
 from __future__ import annotations
@@ -106,6 +107,10 @@ def _link_leaf(k: int):
 def _first_graph(nodes: DataFrame, count: int, size: int, k: int, trees: int, leaf: int) -> DataFrame:
     bits = max(1, math.ceil(math.log2(max(2.0, count / leaf))))
     sided = nodes.mapInArrow(_planes(trees, bits, size), "node long, tree int, leaf long, vec array<float>")
+    # One more tree has random parts for leaves: no node is alone in all trees.
+    part = F.pmod(F.xxhash64("node"), F.lit(math.ceil(max(1, count) / (2 * leaf))))
+    sided = sided.unionByName(nodes.select("node", F.lit(trees).alias("tree"), part.alias("leaf"),
+                                           F.col("vec").cast("array<float>").alias("vec")))
     # A leaf that holds too many nodes is dealt into random parts.
     sizes = sided.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / (4 * leaf)).alias("_parts"))
     dealt = (sided.join(sizes, ["tree", "leaf"])
@@ -152,7 +157,9 @@ def neighbour_graph(nodes: DataFrame, k: int = 20, trees: int = 12, leaf: int =
     count, size = nodes.agg(F.count(F.lit(1)), F.max(F.size("vec"))).first()
     graph = _first_graph(nodes, count, size or 1, k, trees, leaf).checkpoint()
     for _ in range(rounds if count > leaf else 0):
-        worst = graph.groupBy("node").agg(F.max("d").alias("worst")).withColumnRenamed("node", "nbr")
+        # A list with room left takes any link.
+        worst = (graph.groupBy(F.col("node").alias("nbr"))
+                 .agg(F.when(F.count(F.lit(1)) < k, float("inf")).otherwise(F.max("d")).alias("worst")))
         told = nodes.select(F.col("node").alias("nbr"), F.col("vec").cast("array<float>").alias("vec"))
         met = (_both_ways(graph, k // 2).join(told.join(worst, "nbr"), "nbr").groupBy("node")
                .agg(F.collect_list(F.struct("nbr", "worst", "vec")).alias("met")))

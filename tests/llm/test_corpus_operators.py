@@ -71,6 +71,21 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_nearest_of_far_vectors(spark):
+    two = spark.createDataFrame([(1, [1.0, 2.0]), (2, [-1.0, -2.0])], "vec_id long, embedding array<float>")
+    assert {(r.query_id, r.vec_id) for r in neighbours.nearest(two, F.lit(True)).collect()} == {(1, 2), (2, 1)}
+    # Most vectors share a direction, and a few point anywhere.
+    pick = np.random.default_rng(3)
+    vectors = np.vstack([3 + pick.normal(size=(6000, 16)) * 0.3, pick.normal(size=(40, 16)) * 4]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, F.col("vec_id") >= 6000).collect()}
+    far = np.linalg.norm(vectors[6000:, None].astype(float) - vectors[None], axis=2)
+    true = {(6000 + i, int(j)) for i, row in enumerate(far) for j in np.argsort(row)[1:11]}
+    print("share found", len(found & true) / len(true), len(found))
+    assert len(found) == len(true) and len(found & true) / len(true) >= 0.9
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_held_out_labels(spark, kind):
     # The smaller tables hold too few toxic documents to learn a lexicon from.
