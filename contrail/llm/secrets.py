@@ -138,10 +138,10 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
 
     Documents without secrets stay as they are; ``n_chars`` follows the text.
     """
-    found = (secrets.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
+    found = (secrets.groupBy(F.col("doc_id").alias("_id"))
              .agg(F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets")))
     clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(MARK)))
-    rows = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
+    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     rows = rows.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -87,6 +87,14 @@ def test_secrets_behind_other_long_strings(spark):
     assert {(r.doc_id, r.secret) for r in secrets.scan_secrets(docs).collect()} == want
 
 
+def test_secrets_without_a_document_id_are_replaced(spark):
+    # Made-up credentials.
+    docs = spark.createDataFrame([(None, "a abcd1234"), (None, "b"), (1, "c abcd1234")], "doc_id long, text string")
+    found = spark.createDataFrame([(None, "abcd1234")], "doc_id long, secret string")
+    texts = sorted(r.text for r in secrets.redact_secrets(docs, found).collect())
+    assert texts == [f"a {secrets.MARK}", "b", "c abcd1234"]
+
+
 def test_statistics_equal_brute_force(spark, docs, no_docs, no_labels):
     texts = {0: "a b c a b c a b c # !", 1: "x y z\nx y z\n\n  \nq x y z"} | {
         r.doc_id + 10: r.text for r in docs.collect()}
