@@ -100,14 +100,14 @@ def learn_secrets(findings: DataFrame, max_findings: int = 20_000, trees: int =
     """A forest from labelled findings: the features and ``label`` 0 or 1.
 
     Uses at most half of ``max_findings`` of either label, chosen by hash.
-    None if a label has no findings.
+    None if no finding has label 1; if all have, the forest accepts everything.
     """
     order = [F.xxhash64("candidate"), F.col("candidate"), F.col("doc_id"), F.col("place")]
     parts = [findings.where(F.col("label") == label).orderBy(*order).limit(max_findings // 2)
              for label in (0.0, 1.0)]
     sample = parts[0].unionByName(parts[1]).select("label", *FEATURES).persist()
     try:
-        if sample.select("label").distinct().count() < 2:
+        if sample.where("label = 1").isEmpty():
             return None
         rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
         return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)

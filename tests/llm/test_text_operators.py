@@ -87,6 +87,13 @@ def test_secrets_behind_other_long_strings(spark):
     assert {(r.doc_id, r.secret) for r in secrets.scan_secrets(docs).collect()} == want
 
 
+def test_secrets_without_harmless_candidates(spark):
+    # Made-up credentials.
+    rows = [(i, f"token={i}bcdef0123456789abcd") for i in range(3)]
+    found = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.secret) for r in found} == {(i, t.removeprefix("token=")) for i, t in rows}
+
+
 def test_secrets_without_a_document_id_are_replaced(spark):
     # Made-up credentials.
     docs = spark.createDataFrame([(None, "a abcd1234"), (None, "b"), (1, "c abcd1234")], "doc_id long, text string")
