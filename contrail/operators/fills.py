@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.messages import (
-    is_json_integer, is_json_number, is_json_object, json_number, json_text, parse_message,
-)
+from contrail.functions.messages import is_json_integer, json_number, json_text, parse_message
 from contrail.functions.text import INTEGER_PATTERN
 from contrail.operators.trades import TIME_RANGE
 
@@ -20,26 +18,53 @@ def _integer(v: Column, path: str) -> Column:
     return F.when(is_json_integer(v, path), F.try_variant_get(v, path, "decimal(38,0)"))
 
 
+def _rows(messages: DataFrame, *columns: Column) -> DataFrame:
+    """One row for each message with columns of its parsed text ``_v``.
+
+    The columns pass through an array of one, so that later filters stay above
+    the parse: Spark would push them below it and parse each message again.
+    """
+    keys = [c for c in DELIVERY if c in messages.columns]
+    parsed = messages.select(*keys, parse_message("value").alias("_v"))
+    return parsed.select(F.inline(F.array(F.struct(*keys, *columns))))
+
+
+def message_micros(v: Column) -> Column:
+    """A message's own time in epoch microseconds, null outside the years 1 to 9999."""
+    text = json_text(v, "$.data.microtimestamp")
+    micros = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+    return F.when(micros.between(TIME_RANGE[0] * 1_000_000, TIME_RANGE[1] * 1_000_000 + 999_999), micros)
+
+
+def fill_reports(messages: DataFrame) -> DataFrame:
+    """Every message of the trade feed with its time; ``id`` is null unless it is a complete trade report."""
+    v = F.col("_v")
+    price, amount = json_number(v, "$.data.price"), json_number(v, "$.data.amount")
+    complete = (json_text(v, "$.event") == "trade") & price.isNotNull() & amount.isNotNull()
+    return _rows(
+        messages, message_micros(v).alias("micros"), F.when(complete, _integer(v, "$.data.id")).alias("id"),
+        price.alias("price"), amount.alias("amount"),
+        F.array_distinct(F.array_compact(F.array(
+            _integer(v, "$.data.buy_order_id"), _integer(v, "$.data.sell_order_id")))).alias("order_ids"))
+
+
+def order_messages(messages: DataFrame) -> DataFrame:
+    """Every message of the order feed with its time, and null for what it does not hold."""
+    v = F.col("_v")
+    return _rows(
+        messages, message_micros(v).alias("micros"), json_text(v, "$.data.id_str").alias("order_id"),
+        json_text(v, "$.event").alias("event"), json_number(v, "$.data.price").alias("price"),
+        json_number(v, "$.data.amount").alias("amount"), json_number(v, "$.data.order_type").alias("order_type"))
+
+
 def counted_fills(messages: DataFrame) -> DataFrame:
     """One row per executed trade, from its first delivery.
 
     Messages that are no complete trade report are left out, also those whose
     time is outside the years 1 to 9999.
     """
-    v = F.col("_v")
-    micros = json_text(v, "$.data.microtimestamp")
-    parsed = messages.select(*DELIVERY, parse_message("value").alias("_v")).select(
-        *DELIVERY,
-        F.when((json_text(v, "$.event") == "trade") & is_json_object(v, "$.data"),
-               _integer(v, "$.data.id")).alias("id"),
-        F.when(micros.rlike(INTEGER_PATTERN), micros.try_cast("long")).alias("micros"),
-        json_number(v, "$.data.price").alias("price"), json_number(v, "$.data.amount").alias("amount"),
-        F.array_distinct(F.array_compact(F.array(
-            _integer(v, "$.data.buy_order_id"), _integer(v, "$.data.sell_order_id")))).alias("order_ids"))
-    usable = parsed.dropna(subset=["id", "micros", "price", "amount"]).where(
-        F.col("micros").between(TIME_RANGE[0] * 1_000_000, TIME_RANGE[1] * 1_000_000))
     first = F.min(F.struct(*DELIVERY, "micros", "price", "amount", "order_ids")).alias("_first")
-    return usable.groupBy("id").agg(first).select(
+    return fill_reports(messages).dropna(subset=["id", "micros"]).groupBy("id").agg(first).select(
         "id", *[F.col(f"_first.{c}").alias(c) for c in ("micros", "price", "amount", "order_ids")])
 
 
@@ -62,15 +87,10 @@ def order_outcomes(messages: DataFrame, fills: DataFrame) -> DataFrame:
     The first delivered creation message counts.  Fills are summed for each
     order before the join, so an order with very many fills is one row there.
     """
-    v = F.col("_v")
-    event = json_text(v, "$.event")
-    created = (event == "order_created") & is_json_number(v, "$.data.amount")
-    orders = (messages.select(*DELIVERY, parse_message("value").alias("_v"))
-              .select(json_text(v, "$.data.id_str").alias("order_id"),
-                      F.when(created, F.struct(*DELIVERY, json_number(v, "$.data.amount").alias("amount")))
-                      .alias("_created"), (event == "order_deleted").alias("_deleted"))
-              .where("order_id IS NOT NULL").groupBy("order_id")
-              .agg(F.min("_created").alias("_created"), F.max("_deleted").alias("_deleted"))
+    created = (F.col("event") == "order_created") & F.col("amount").isNotNull()
+    orders = (order_messages(messages).where("order_id IS NOT NULL").groupBy("order_id")
+              .agg(F.min(F.when(created, F.struct(*DELIVERY, "amount"))).alias("_created"),
+                   F.max(F.col("event") == "order_deleted").alias("_deleted"))
               .where("_created IS NOT NULL"))
     executed = (fills.select(F.explode(F.col("order_ids").cast("array<string>")).alias("order_id"), "amount", "price")
                 .groupBy("order_id").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contrail.functions.flags import cancelled_flag
 from contrail.functions.text import integer_text
 from contrail.operators import airports as airport_ops
+from contrail.operators import book as book_ops
 from contrail.operators import cancellations as cancel_ops
 from contrail.operators import delays as delay_ops
 from contrail.operators import dimensions as dim_ops
@@ -339,3 +340,8 @@ def order_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How much of every order was executed, and whether it is filled, deleted or open."""
     fills = fill_ops.counted_fills(read_table(spark, root, "fill_messages"))
     return fill_ops.order_outcomes(trade_messages(spark, root), fills)
+
+
+def best_prices_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Highest live buy and lowest live sell price at the end of every minute."""
+    return book_ops.best_prices(trade_messages(spark, root), read_table(spark, root, "fill_messages"))

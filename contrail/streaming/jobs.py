@@ -14,7 +14,7 @@ from contrail.streaming.sources import read_trade_stream
 from contrail.streaming.windows import trade_windows_from_messages, window_file_layout
 
 
-def _trigger(writer, trigger: str | None, available_now: bool):
+def with_trigger(writer, trigger: str | None, available_now: bool):
     """Apply a timer trigger, or drain what is available now and stop."""
     if available_now:
         return writer.trigger(availableNow=True)
@@ -37,24 +37,25 @@ def write_json_stream(windows: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger, available_now).start(path)
+    return with_trigger(writer, trigger, available_now).start(path)
 
 
 def trade_stats_job(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                     kind: str = "files", starting: str | None = None,
                     trigger: str | None = "60 seconds", available_now: bool = False,
                     max_files_per_trigger: int | None = None, duration: str = "1 minute",
-                    lateness: str = "3 minutes", **source_options: str) -> StreamingQuery:
+                    lateness: str = "3 minutes", once: bool = False, **source_options: str) -> StreamingQuery:
     """Continuous per-minute count, mean price and sales of the feed.
 
     A live topic starts at the latest offset unless ``starting`` says
-    otherwise; a folder is read from its first file.
+    otherwise; a folder is read from its first file.  With ``once``, a message
+    that is delivered several times counts once.
     """
     if starting is None:
         starting = "latest" if kind == "kafka" else "earliest"
     messages = read_trade_stream(spark, source, kind=kind, starting=starting,
                                  max_files_per_trigger=max_files_per_trigger, **source_options)
-    windows = trade_windows_from_messages(messages, duration, lateness)
+    windows = trade_windows_from_messages(messages, duration, lateness, once)
     return write_json_stream(windows, output_path, checkpoint, trigger, available_now)
 
 
@@ -90,7 +91,7 @@ def snapshot_stream(aggregated: DataFrame, snapshot_path: str, checkpoint: str,
     writer = (aggregated.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    return _trigger(writer, trigger, available_now).start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def snapshot_trade_windows_job(spark: SparkSession, source: str, snapshot_path: str,

@@ -12,15 +12,16 @@ def read_trade_stream(spark: SparkSession, source: str, kind: str = "files",
     """Subscribe to the feed: a Kafka topic (``kind="kafka"``) or a folder of text files.
 
     For Kafka, ``source`` is the topic and ``options`` carry at least
-    ``kafka.bootstrap.servers``; ``starting`` is 'earliest' or 'latest'; a topic
+    ``kafka.bootstrap.servers``; ``starting`` is 'earliest', 'latest' or
+    JSON offsets such as ``{"orders": {"0": 1200}}``; a topic
     with few partitions can be read by more tasks with ``minPartitions``.  For a
     folder, each line of each new file is one message and files are taken in
     modification order, so only 'earliest' applies.  The result has the message
     text as ``value``; with ``with_metadata`` Kafka streams also keep
     ``kafka_partition``, ``kafka_offset`` and ``kafka_ts``.
     """
-    if starting not in ("earliest", "latest"):
-        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
+    if starting not in ("earliest", "latest") and not (kind == "kafka" and starting.startswith("{")):
+        raise ValueError(f"starting must be 'earliest', 'latest' or a topic's offsets as JSON, not {starting!r}")
     if kind == "kafka":
         raw = (spark.readStream.format("kafka")
                .option("subscribe", source)

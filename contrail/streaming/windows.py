@@ -23,6 +23,19 @@ def finalized_trade_windows(trades: DataFrame, duration: str = "1 minute",
             .agg(*window_aggregates()))
 
 
+def without_repeats(trades: DataFrame, duration: str = "1 minute", lateness: str = "3 minutes") -> DataFrame:
+    """The first delivery of each message, with its ``window``.
+
+    A message is remembered by a digest of its text until the watermark passes
+    the end of its window.  After that, repeats are too late to count anyway.
+    """
+    return (trades.where(F.col("event_time").isNotNull())
+            .withWatermark("event_time", lateness)
+            .withColumn("window", F.window("event_time", duration))
+            .withColumn("_digest", F.unhex(F.sha2("message", 256)))
+            .dropDuplicates(["_digest", "window"]))
+
+
 def running_trade_windows(trades: DataFrame, duration: str = "1 minute") -> DataFrame:
     """Window statistics over everything read so far, late rows included.
 
@@ -57,9 +70,14 @@ def flat_window_files(written: DataFrame) -> DataFrame:
 
 
 def trade_windows_from_messages(messages: DataFrame, duration: str = "1 minute",
-                                lateness: str | None = "3 minutes") -> DataFrame:
-    """Messages -> typed trades -> windows (finalized when ``lateness`` is set)."""
+                                lateness: str | None = "3 minutes", once: bool = False) -> DataFrame:
+    """Messages -> typed trades -> windows (finalized when ``lateness`` is set).
+
+    With ``once``, repeated deliveries of a message are left out of finalized windows.
+    """
     trades = parse_trades(messages)
+    if once and lateness is not None:
+        return without_repeats(trades, duration, lateness).groupBy("window").agg(*window_aggregates())
     if lateness is None:
         return running_trade_windows(trades, duration)
     return finalized_trade_windows(trades, duration, lateness)
