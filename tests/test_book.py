@@ -7,6 +7,7 @@ import pytest
 from contrail.functions.messages import parse_message
 from contrail.operators.book import best_prices
 from contrail.operators.fills import counted_fills, order_outcomes, trade_bars
+from contrail.sources.tables import read_table
 from tests.feeds import START, fields, micros_of, number, order, random_feeds, table, trade
 
 MINUTE = 60_000_000
@@ -69,10 +70,10 @@ def test_outcomes_equal_brute_force(spark):
     assert found == {i: o for i in map(str, range(60)) if i != "8" and (o := outcome(i, *feeds))}
 
 
-def test_each_message_is_parsed_once(spark):
+def test_each_message_is_parsed_once(spark, sf001):
     def parses(frame) -> int:
-        return frame._jdf.queryExecution().optimizedPlan().toString().count("parse_json")
-    messages = table(spark, [])
+        return frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    messages = read_table(spark, sf001, "trade_messages")
     single = parses(messages.select(parse_message("value")))
     fills = counted_fills(messages)
     assert parses(trade_bars(fills)) == single
