@@ -3,10 +3,9 @@
 Each permutation gives two signature values, the smallest and the greatest
 hash, so half as many hash evaluations fill the bands.  Documents that agree
 in a band are candidates unless one-bit sketches of their signatures differ too
-much, and a link counts only if the full shingle sets confirm it.  Inside a band's bucket, members first meet a few
-centres, which joins most of a group of copies.  After that, only members
-outside the bucket's largest component meet the others, so large groups need
-few comparisons and no candidate pair of two components goes untested.
+much.  Candidates form groups, and within these a link counts only if the full
+shingle sets confirm it.  Both steps compare inside tasks and return no more
+links than there are documents, however large a group is.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
+from contrail.llm.forest import Forest
+from contrail.llm.rows import join_facts
 from contrail.llm.text import whole_text
 from contrail.session import ensure_checkpoint_dir
 from contrail.sources.tables import read_table
@@ -30,8 +31,8 @@ from contrail.sources.tables import read_table
 BANDS, ROWS = 24, 5
 #: Bits of a set's sketch, one for each value of its min-max signature.
 SKETCH = 1024
-#: About how many shingles the members of a block hold together.
-BLOCK = 200_000
+#: Documents of a bucket, and shingles of a group, that are compared in one task.
+BUCKET, BLOCK = 4096, 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
 _PERMUTATIONS = _random.integers(0, 2**31, SKETCH // 2).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -118,104 +119,126 @@ def _sets(k: int):
     return run
 
 
-def _overlapping(percent: int):
-    """Keep the pairs of each tile whose sets overlap by ``percent`` of their union."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for nodes, sets, pairs in zip(*(batch.column(c) for c in ("nodes", "sets", "pairs"))):
-                place = {node: i for i, node in enumerate(nodes.values.to_pylist())}
-                ends = np.cumsum([0] + pc.list_value_length(sets.values).to_pylist())
-                _, codes = np.unique(sets.values.flatten().to_numpy(), return_inverse=True)
-                own = [codes[start:end] for start, end in zip(ends, ends[1:])]
-                marked, last = np.zeros(len(codes), bool), None
-                for pair in sorted(zip(*(part.to_pylist() for part in pairs.values.flatten()))):
-                    x, y = (own[place[node]] for node in pair)
-                    if pair[0] != last:
-                        marked[:], last = False, pair[0]
-                        marked[x] = True
-                    both = np.count_nonzero(marked[y])
-                    if 100 * both >= percent * (len(x) + len(y) - both):
-                        found.append(pair)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], names=["a", "b"])
-    return run
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b, bucket, blocks)`` whose full sets overlap by ``percent`` of their union.
-
-    Pairs are compared in tiles of two blocks of a bucket, so a set travels
-    once to each tile that needs it and not once for each pair.
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold all rows of their tiles, from batches sorted by tile."""
+    kept: list[pa.Table] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        tile = np.array([table[c].to_numpy() for c in ("key", "part")])
+        changes = np.nonzero((tile[:, 1:] != tile[:, :-1]).any(0))[0]
+        if kept and any(kept[-1][c][-1] != table[c][0] for c in ("key", "part")):
+            yield pa.concat_tables(kept)
+            kept = []
+        if len(changes):
+            yield pa.concat_tables([*kept, table.slice(0, changes[-1] + 1)])
+            kept, table = [], table.slice(changes[-1] + 1)
+        kept.append(table)
+    if kept:
+        yield pa.concat_tables(kept)
+
+
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """How many numbers two sorted sets share."""
+    if len(x) < len(y):
+        x, y = y, x
+    return int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+
+
+def _links(percent: int):
+    """Links inside tiles that join two groups, from full sets where the rows have them, else from sketches.
+
+    Every row meets those that follow it in its tile, unless both are in one
+    group already.
     """
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), "blocks")
+    most = _most_different(percent)
 
-    tiled = pairs.select(F.struct("bucket", block("a").alias("i"), block("b").alias("j")).alias("tile"), "a", "b")
-    needed = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
-    filled = (needed.join(sets, "node").groupBy("tile")
-              .agg(F.collect_list(F.struct("node", "shingles")).alias("_members")))
-    listed = tiled.groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    return (filled.join(listed, "tile")
-            .select(F.col("_members.node").alias("nodes"), F.col("_members.shingles").alias("sets"), "pairs")
-            .mapInArrow(_overlapping(percent), "a long, b long"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            table = table.combine_chunks()
+            nodes, place = np.unique(table["node"].to_numpy(), return_inverse=True)
+            size, side = table["size"].to_numpy(), table["side"].to_numpy()
+            tile = np.array([table[c].to_numpy() for c in ("key", "part")])
+            sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
+            sets = None
+            if "shingles" in table.column_names:
+                column = table["shingles"].combine_chunks()
+                flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
+                sets = [flat[start:end] for start, end in zip(ends, ends[1:])]
+            forest, first, step = Forest(len(nodes)), np.arange(len(table)), 0
+            while len(first):
+                step += 1
+                first = first[first + step < len(table)]
+                first = first[(tile[:, first] == tile[:, first + step]).all(0)]
+                near = first[~forest.same(place[first], place[first + step])]
+                x, y = near, near + step
+                close = ((side[x] != side[y]) | (side[x] == 0)) & (
+                    100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
+                x, y = x[close], y[close]
+                close = np.bitwise_count(sketch[x] ^ sketch[y]).sum(1, dtype=np.int64) <= most
+                x, y = x[close], y[close]
+                if sets is not None:
+                    both = np.array([_shared(sets[i], sets[j]) for i, j in zip(x, y)], np.int64)
+                    close = 100 * both >= percent * (size[x] + size[y] - both)
+                    x, y = x[close], y[close]
+                forest.link(place[x], place[y])
+            a, b = forest.edges()
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], names=["a", "b"])
+    return run
 
 
-def _alike(percent: int) -> Column:
-    """Whether two sketches can belong to sets that overlap by ``percent``.
+def _most_different(percent: int) -> float:
+    """How many bits differ at most between sketches of sets that overlap by ``percent``.
 
-    At that overlap, the bits that differ exceed the limit in three of a million pairs.
+    At that overlap, three of a million pairs exceed the limit.
     """
     mean = SKETCH * (100 - percent) / 200
-    most = mean + 4.5 * math.sqrt(mean * (1 - mean / SKETCH)) + 1
-    differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("_sketch", F.lit(i))))
-                 for i in range(SKETCH // 64))
-    return differ <= most
+    return mean + 4.5 * math.sqrt(mean * (1 - mean / SKETCH)) + 1
 
 
-def _linked(buckets: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """``(node, component)`` of nodes with a confirmed link, None without candidates.
+def _groups(members: DataFrame, nodes: DataFrame, block: int, percent: int) -> DataFrame:
+    """``(node, component)`` of all nodes that are linked within a key of ``members (key, node, weight)``.
 
-    ``buckets`` has a row ``(bucket, node)`` for each member, and ``nodes`` the
-    size, bands and sketch of each node.
+    The members of a key are dealt into blocks of about ``block`` weight.  Each
+    block is compared with itself and with the first one, which finds the bulk
+    of a large group.  Then the members of such a key that are not in its
+    largest component are compared with all others.  So the work grows with the
+    square of a group only as far as the group falls apart, and only links that
+    join two components leave a task.
     """
-    other = {"node": "b", "size": "_size", "sketch": "_sketch", "bands": "_bands", "component": "_component"}
-    near = ((F.col("component") != F.col("_component")) & _alike(percent)
-            & (100 * F.least("size", "_size") >= percent * F.greatest("size", "_size")))
-    groups = None
-    members = buckets.withColumns({"component": F.col("node"), "weight": F.lit(1).cast("long")})
-    for centres in (4, 0):
-        counts = members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("_count"), F.min("node").alias("_least"),
-            F.min("component").alias("_low"), F.max("component").alias("_high"),
-            F.max(F.struct("weight", "component")).alias("_main"))
-        members = members.join(counts.where("_low != _high"), "bucket")
-        if centres:
-            picked = ((F.col("node") == F.col("_least"))
-                      | (F.pmod(F.xxhash64("node", F.lit(centres)), F.col("_count")) < centres))
-        else:
-            picked = F.col("component") != F.col("_main.component")
-        members = members.select("bucket", "node", "component", picked.alias("_picked")).checkpoint()
-        if members.isEmpty():
-            break
-        rows = members.join(nodes, "node")
-        blocks = rows.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
-        # A pair counts in the first bucket that it shares, so it is compared once.
-        first = F.array_min(F.array_intersect("bands", "_bands")) == F.col("bucket")
-        pairs = (rows.join(rows.where("_picked").select("bucket", *[F.col(c).alias(n) for c, n in other.items()]),
-                           "bucket").where(near & (first if not centres else F.lit(True)))
-                 .groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-                 .agg(F.min("bucket").alias("bucket")))
-        links = _confirmed(pairs.join(blocks, "bucket"), sets, percent)
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = components(links.checkpoint()).checkpoint()
-        weights = groups.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
-        members = (members.where("NOT _picked").select("bucket", "node").join(groups, "node", "left")
-                   .join(weights, "component", "left")
-                   .select("bucket", "node", F.coalesce("component", "node").alias("component"),
-                           F.coalesce("weight", F.lit(1)).alias("weight")))
-    return groups
+    def compare(tiles: DataFrame) -> DataFrame:
+        rows = tiles.join(nodes, "node").repartition("key", "part").sortWithinPartitions("key", "part")
+        return rows.mapInArrow(_links(percent), "a long, b long").checkpoint()
+
+    def spread(own: Column, count: str) -> Column:
+        return F.explode(F.when(own, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array("own"))).alias("part")
+
+    def blocks(weight: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.sum(weight) / block)).cast("long")
+
+    counts = members.groupBy("key").agg(blocks(F.col("weight")).alias("blocks"))
+    dealt = members.join(counts, "key").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    links = compare(dealt.select("key", "node", spread(F.col("own") == 0, "blocks"), F.lit(0).alias("side")))
+    groups = components(links)
+    large = dealt.where("blocks > 1").checkpoint()
+    if large.isEmpty():
+        return groups
+    large = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (large.groupBy("key", "component").agg(F.count(F.lit(1)).alias("_count")).groupBy("key")
+            .agg(F.max_by("component", F.struct("_count", "component")).alias("_main"), F.count(F.lit(1)).alias("_parts"))
+            .where("_parts > 1").drop("_parts"))
+    large = large.join(main, "key").withColumn("apart", F.col("component") != F.col("_main")).checkpoint()
+    few = large.where("apart").groupBy("key").agg(blocks(F.col("weight")).alias("few"))
+    large = large.join(few, "key")
+    # A tile is numbered by a block of all members and one of those apart.
+    every = large.select("key", "node", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("_j"),
+                         F.col("own").alias("_i"), "few", F.lit(1).alias("side"))
+    apart = large.where("apart").select(
+        "key", "node", F.pmod(F.xxhash64("node", F.lit(1)), "few").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("_i"), "few", F.lit(2).alias("side"))
+    tiles = every.unionByName(apart).select("key", "node", (F.col("_i") * F.col("few") + F.col("_j")).alias("part"), "side")
+    return components(links.unionByName(compare(tiles)))
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -237,25 +260,25 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     distinct = real.groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch"))
-    banded = distinct.select("node", F.explode("bands").alias("bucket"))
-    shared = (banded.groupBy("bucket").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
-              .where("_a != _b").select("bucket"))
-    buckets = banded.join(shared, "bucket").checkpoint()
-    wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
-    sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(k), "node long, shingles array<long>")
-            .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
-            .checkpoint())
-    nodes = (distinct.select("node", "size", "bands", "sketch")
-             .join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi").checkpoint())
-    groups = _linked(buckets, nodes, sets, percent)
-    named = real.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    if groups is None:
-        named = named.withColumn("component", F.col("node"))
-    else:
-        named = named.join(groups, "node", "left")
-    named = named.select("set_key", F.coalesce("component", "node").alias("_component"))
+    banded = distinct.select(F.explode("bands").alias("key"), "node", F.lit(1).alias("weight"))
+    shared = (banded.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
+              .where("_a != _b").select("key"))
+    members = banded.join(shared, "key").checkpoint()
+    nodes = distinct.select("node", "size", "sketch")
+    # Sketches tell which documents can be linked at all; only those are read again for their full sets.
+    alike = _groups(members, nodes, BUCKET, percent).checkpoint()
+    sets = (texts.join(alike.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+            .mapInArrow(_sets(k), "node long, shingles array<long>")
+            .groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("shingles")))
+    nodes = nodes.join(alike, "node").drop("component").join(sets, "node").checkpoint()
+    members = alike.select(F.col("component").alias("key"), "node").join(
+        nodes.select("node", F.col("size").alias("weight")), "node")
+    groups = _groups(members, nodes, BLOCK, percent)
+    named = (real.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("_copies"))
+             .join(groups, "node", "left")
+             .select("set_key", "_copies", F.coalesce("component", "node").alias("_component")).checkpoint())
     own = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("_component")), F.col("doc_id"))
-    return (signed.drop("bands", "sketch").join(named, "set_key", "left")
+    return (join_facts(signed.drop("bands", "sketch"), named, "set_key", "_copies")
             .select("doc_id", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
