@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.text import whole_text
+from contrail.llm.text import free_name, whole_text
 from contrail.session import ensure_checkpoint_dir
 from contrail.sources.tables import read_table
 
@@ -134,16 +134,17 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Pieces keep the white space that follows each word.  Rows that share a
     doc_id are taken alike.  ``n_chars``, where there is one, follows the text.
     """
-    plan = (mix.groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.max(F.struct("copies", "pieces")).alias("_plan")))
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
+    own, told, piece = (free_name(docs, name) for name in ("_id", "_plan", "_piece"))
+    plan = (mix.groupBy(F.col("doc_id").alias(own))
+            .agg(F.max(F.struct("copies", "pieces")).alias(told)))
+    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan[own]))
     whole = F.array_repeat(F.lit(None).cast("struct<from:bigint,to:bigint>"),
-                           F.col("_plan.copies").cast("int"))
-    rows = rows.withColumn("_piece", F.explode(F.concat(whole, F.col("_plan.pieces"))))
+                           F.col(f"{told}.copies").cast("int"))
+    rows = rows.withColumn(piece, F.explode(F.concat(whole, F.col(f"{told}.pieces"))))
     spaced = F.regexp_extract_all(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.slice(spaced, (F.col("_piece.from") + 1).cast("int"),
-                               (F.col("_piece.to") - F.col("_piece.from")).cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_piece").isNull(), F.col("text")).otherwise(cut))
+    cut = F.array_join(F.slice(spaced, (F.col(f"{piece}.from") + 1).cast("int"),
+                               (F.col(f"{piece}.to") - F.col(f"{piece}.from")).cast("int")), "")
+    rows = rows.withColumn("text", F.when(F.col(piece).isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)

@@ -4,6 +4,11 @@ Every long run of key-like characters is a candidate, and most candidates are
 harmless: long words, numbers, identifiers.  The forest tells them apart by
 their length, changes between kinds of characters, how much of them common
 letter groups cover, where the text comes from, and the words next to them.
+
+It learns from reviewed findings if there are any, and else from candidates
+whose surroundings or form leave no doubt.  Each secret it learns from counts
+once with its surroundings and once without, so that it also finds keys in
+plain prose.
 """
 
 from __future__ import annotations
@@ -14,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text import whole_text
+from contrail.llm.rows import stored
+from contrail.llm.text import free_name, whole_text
 from contrail.sources.tables import read_table
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -23,11 +29,18 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 NEXT_ASSIGNMENT = r"(?<=[&,;?#|])(?=[^&,;?#|=:]*[=:])"
 #: Names to which people assign secrets.
 SECRET_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+#: Names of fingerprints, which look like keys and are public.
+FINGERPRINT_NAME = r"(?i)(commit|revision|checksum|digest|integrity|etag|uuid|guid|\b(sha|md5|hash|crc)[-0-9]*\b)"
+#: Forms that providers give their keys: cloud access keys, code hosts, payments, chat, maps, signed tokens.
+KNOWN_KEY = (r"\A((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_\-]{20,}|[rs]k_live_[A-Za-z0-9]{16,}"
+             r"|xox[abprs]-[A-Za-z0-9\-]{16,}|AIza[A-Za-z0-9_\-]{35}|eyJ[A-Za-z0-9_\-]{20,})\z")
 #: Letter groups that fill ordinary words of several European languages.
 COMMON = ("tion ment ing the and ent ion her ere con res ver ter est que les des ung ich sch ein "
           "ado ció ie er en an th re on in at or es ou le ai de ra co el os ar be ge st ch").split()
 FEATURES = ["length", "digit_share", "changes", "case_changes", "variety", "covered", "test_path",
-            "named", "assigned", "quoted"]
+            "named", "assigned", "quoted", "fingerprint"]
+#: What a candidate's surroundings tell.
+SURROUNDINGS = ["test_path", "named", "assigned", "quoted"]
 MARK = "[secret]"
 
 
@@ -82,22 +95,40 @@ def secret_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame
         F.col("_path").rlike("(?i)(test|example|sample|mock|fixture)").cast("double").alias("test_path"),
         before.rlike(SECRET_NAME).cast("double").alias("named"),
         before.rlike("[=:]").cast("double").alias("assigned"),
-        F.col("in_quotes").cast("double").alias("quoted"))
+        F.col("in_quotes").cast("double").alias("quoted"),
+        before.rlike(FINGERPRINT_NAME).cast("double").alias("fingerprint"))
 
 
 def label_by_assignment(candidates: DataFrame) -> DataFrame:
-    """Label candidates by their surroundings, for corpora without reviewed findings.
+    """Label candidates by their surroundings and form, for corpora without reviewed findings.
+
+    The label is 1 for a string with digits that is assigned to the name of a
+    secret, and for one in a provider's form.  It is 0 for long words, plain
+    numbers and named fingerprints.  Others could be either, as a key in prose
+    has no name: their label is null.
+    """
+    assigned = (F.col("named") == 1) & (F.col("assigned") == 1)
+    secret = (assigned & (F.col("digit_share") > 0)) | F.col("candidate").rlike(KNOWN_KEY)
+    words = (F.col("digit_share") == 0) & (F.col("covered") >= 0.25)
+    harmless = ~assigned & (words | ~F.col("candidate").rlike("[A-Za-z]") | (F.col("fingerprint") == 1))
+    return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
+
+
+def label_by_review(candidates: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Label candidates by reviewed findings ``(doc_id, candidate, is_secret)``, others as ``label_by_assignment`` does.
 
-    A string with digits that is assigned to the name of a secret is labelled
-    1, and any other candidate 0.
+    A string that was reviewed several times in a document is a secret if any review says so.
     """
-    assigned = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digit_share") > 0)
-    return candidates.withColumn("label", assigned.cast("double"))
+    told = (reviewed.where("is_secret IS NOT NULL").groupBy(F.col("doc_id").alias("_doc"), F.col("candidate").alias("_text"))
+            .agg(F.max(F.col("is_secret").cast("boolean")).cast("double").alias("_label")))
+    rows = label_by_assignment(candidates).join(
+        told, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("candidate") == F.col("_text")), "left")
+    return rows.withColumn("label", F.coalesce("_label", "label")).drop("_doc", "_text", "_label")
 
 
 def learn_secrets(findings: DataFrame, max_findings: int = 20_000, trees: int = 20,
                   depth: int = 6, seed: int = 5) -> RandomForestClassificationModel | None:
-    """A forest from labelled findings: the features and ``label`` 0 or 1.
+    """A forest from labelled findings: the features and ``label`` 0, 1 or null, which is not used.
 
     Uses at most half of ``max_findings`` of either label, chosen by hash.
     None if no finding has label 1; if all have, the forest accepts everything.
@@ -105,7 +136,8 @@ def learn_secrets(findings: DataFrame, max_findings: int = 20_000, trees: int =
     order = [F.xxhash64("candidate"), F.col("candidate"), F.col("doc_id"), F.col("place")]
     parts = [findings.where(F.col("label") == label).orderBy(*order).limit(max_findings // 2)
              for label in (0.0, 1.0)]
-    sample = parts[0].unionByName(parts[1]).select("label", *FEATURES).persist()
+    bare = parts[1].withColumns({name: F.lit(0.0) for name in SURROUNDINGS})
+    sample = parts[0].unionByName(parts[1]).unionByName(bare).select("label", *FEATURES).persist()
     try:
         if sample.where("label = 1").isEmpty():
             return None
@@ -127,10 +159,11 @@ def find_secrets(candidates: DataFrame, model: RandomForestClassificationModel |
                                          score.alias("score")).where(F.col("score") >= least))
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
-    """The secrets of ``docs``, by a forest that learns from assignments in them."""
-    candidates = secret_candidates(docs)
-    return find_secrets(candidates, learn_secrets(label_by_assignment(candidates)))
+def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """The secrets of ``docs``, by a forest that learns from them and from ``reviewed`` findings, if given."""
+    candidates = stored(secret_candidates(docs), "secret-candidates")
+    labelled = label_by_assignment(candidates) if reviewed is None else label_by_review(candidates, reviewed)
+    return find_secrets(candidates, learn_secrets(labelled))
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
@@ -138,14 +171,15 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
 
     Documents without secrets stay as they are; ``n_chars`` follows the text.
     """
-    found = (secrets.groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets")))
-    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(MARK)))
-    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    rows = rows.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+    own, told = free_name(docs, "_id"), free_name(docs, "_secrets")
+    found = (secrets.groupBy(F.col("doc_id").alias(own))
+             .agg(F.sort_array(F.collect_set("secret"), asc=False).alias(told)))
+    clean = F.aggregate(told, F.col("text"), lambda t, s: F.replace(t, s, F.lit(MARK)))
+    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col(own)), "left")
+    rows = rows.withColumn("text", F.when(F.col(told).isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(length))
+        rows = rows.withColumn("n_chars", F.when(F.col(told).isNull(), F.col("n_chars")).otherwise(length))
     return rows.select(*docs.columns)
 
 

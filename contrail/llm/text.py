@@ -31,6 +31,14 @@ def removed_chars(text: Column, pattern: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """A repeatable fold number from 0 for a row's key."""
     return F.crc32(key.cast("string")) % folds
