@@ -2,7 +2,8 @@
 
 Every word gets a symbol: insult, threat, target, negation or reported speech.
 A lexicon of word beginnings, weighted by labelled documents, adds insults that
-the built-in words lack; the longest known beginning decides.  Small
+the built-in words lack; the longest known beginning decides.  Where words are not
+spaced, one is looked up from every letter on.  Small
 transducers then read each clause that holds an insult or a threat, one passing
 its output to the next: reported speech and negation mark what follows them,
 targets bind to what stands near them, and the last one accepts the clause as
@@ -12,6 +13,7 @@ one of a few patterns.  A document's score weighs its accepted clauses.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.text import fold_of, labelled_sample, whole_text
@@ -40,6 +42,22 @@ REACH = {NEGATION: 2, REPORT: 6, TARGET: 3}
 #: What words consist of, both for learning and for scoring.
 LETTER = r"\p{L}"
 _SHORTEST, _LONGEST = 4, 10
+#: Letters of scripts without spaces, and their shortest entries.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_UNSPACED_NAMES = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+_SHORTEST_UNSPACED = 2
+#: Longer runs of letters hold more than one word in any script.
+_RUN = 24
+
+
+def _unspaced(run: str) -> bool:
+    return any(unicodedata.name(letter, "").startswith(_UNSPACED_NAMES) for letter in run)
+
+
+def _every_start(parts: str) -> str:
+    """``parts`` with a word from every letter on where a run of letters may hold several."""
+    return " ".join(" ".join(run[i:i + _LONGEST] for i in range(len(run))) if len(run) > _RUN or _unspaced(run) else run
+                    for run in parts.split(" "))
 
 
 def _mark(clause: list[tuple[int, float]], symbol: int) -> list[bool]:
@@ -75,7 +93,11 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     # Each distinct token is taken apart once.
     parts = pc.replace_substring_regex(coded.dictionary, r"[.!?;:](\s|\z)", "\n")
     parts = pc.replace_substring_regex(parts, rf"[^{LETTER}\n]+", " ")
-    parts = pc.split_pattern(pc.replace_substring(parts, "\n", " \n "), " ")
+    parts = pc.replace_substring(parts, "\n", " \n ")
+    several = pc.match_substring_regex(parts, rf"{LETTER}{{{_RUN + 1}}}|[{UNSPACED}]")
+    parts = pc.replace_with_mask(parts, several, pa.array([_every_start(part) for part in parts.filter(several).to_pylist()],
+                                                          parts.type))
+    parts = pc.split_pattern(parts, " ")
     names = pc.list_flatten(parts).dictionary_encode()
     numbered = pa.LargeListArray.from_arrays(parts.offsets.cast(pa.int64()), names.indices)
     found = numbered.take(coded.indices)
@@ -99,7 +121,7 @@ class ToxicityModel:
         """The symbol and weight of a word."""
         word = word.lower()
         spelled, weight = word + " ", None
-        for end in range(min(len(spelled), _LONGEST), _SHORTEST - 1, -1):
+        for end in range(min(len(spelled), _LONGEST), _SHORTEST_UNSPACED - 1, -1):
             weight = self.lexicon.get(spelled[:end])
             if weight is not None:
                 break
@@ -157,11 +179,22 @@ def _lexicon(sample: DataFrame, max_entries: int, least_docs: int) -> dict[str,
 
     A longer beginning is listed too where its weight has the other sign.
     """
-    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(LETTER + "+"), F.lit(0)), F.lower))
-    pieces = F.array_distinct(F.flatten(F.transform(
-        F.filter(words, lambda w: F.length(w) >= _SHORTEST),
-        lambda w: F.transform(F.sequence(F.lit(_SHORTEST), F.least(F.length(w) + 1, F.lit(_LONGEST))),
-                              lambda n: F.substring(F.concat(w, F.lit(" ")), F.lit(1), n)))))
+    runs = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(LETTER + "+"), F.lit(0)), F.lower))
+    unspaced = "[" + UNSPACED.replace("{", "{Is") + "]"
+
+    def words(run: Column) -> Column:
+        starts = F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.substring(run, i, F.lit(_LONGEST)))
+        return F.when((F.length(run) > _RUN) | run.rlike(unspaced), starts).otherwise(F.array(run))
+
+    def beginnings(word: Column) -> Column:
+        least = F.when(word.rlike(unspaced), _SHORTEST_UNSPACED).otherwise(_SHORTEST)
+        most = F.least(F.length(word) + 1, F.lit(_LONGEST))
+        return F.when(most >= least, F.transform(
+            F.sequence(least, F.greatest(least, most)), lambda n: F.substring(F.concat(word, F.lit(" ")), F.lit(1), n)))
+
+    found = F.array_distinct(F.flatten(F.transform(runs, words)))
+    pieces = F.array_distinct(F.flatten(F.array_compact(F.transform(F.filter(
+        found, lambda w: (F.length(w) >= _SHORTEST) | w.rlike(unspaced)), beginnings))))
     counted = (sample.select("label", F.explode(pieces).alias("piece")).groupBy("piece")
                .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("docs")))
     total = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
@@ -178,7 +211,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_00
     """Learn the lexicon and the pattern weights from at most ``max_labelled`` documents.
 
     One half of them gives the lexicon for fitting the pattern weights on the
-    other half; the final lexicon comes from all.  Without labels of both
+    other half; the final lexicon comes from all.  A lexicon keeps the
+    ``max_entries`` entries of the greatest weight.  Without labels of both
     kinds the model scores every text 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", max_labelled).persist()

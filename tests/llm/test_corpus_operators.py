@@ -129,3 +129,23 @@ def test_every_word_of_a_text_counts():
     assert np.allclose(sums[:, plain], [0, 0, 0, 0, 0, 0, 0, 0, 3, 0])
     lengths = np.exp(model.features(pa.array(["a\tb c-d", "", "1 2"]))[:, -1]) - 20
     assert np.allclose(lengths, [4, 0, 0])
+
+
+def test_insults_late_in_a_long_run_count():
+    # Made-up insults, also in a script without spaces.
+    model = toxicity.ToxicityModel({"idio": 3.0, "笨蛋": 3.0}, np.array([0.0] + [1.0] * 10))
+    texts = ["x" * 40 + "y" * 40, "x" * 40 + "idiot" + "y" * 40, "他昨天在会议上说的那些话真的很好", "他昨天在会议上说的那些话真是笨蛋"]
+    insults = model.features(pa.array(texts))[:, :4].sum(axis=1)
+    assert insults[0] == insults[2] == 0 and insults[1] > 0 and insults[3] > 0
+
+
+def test_insults_are_learned_without_spaces(spark):
+    # Made-up sentences; those labelled toxic end in a made-up insult.
+    pick = random.Random(2)
+    rows = [(i, "".join(pick.choices("他昨天在会议上说的那些话真是很好明我们去学校", k=30)) + ("笨蛋" if i % 3 == 0 else "先生"))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels.where("doc_id < 200"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect() if r.doc_id >= 200}
+    assert min(s for i, s in scores.items() if i % 3 == 0) > max(s for i, s in scores.items() if i % 3)
