@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.fills import AMOUNT_TOLERANCE, DELIVERY, fill_reports, order_messages
+from contrail.operators.fills import AMOUNT_TOLERANCE, DELIVERY, counted_fills, fill_reports, order_messages
+from contrail.operators.ordering import last_before
 from contrail.session import ensure_checkpoint_dir
 
 MINUTE = 60_000_000
@@ -105,3 +106,25 @@ def best_prices(messages: DataFrame, fills: DataFrame) -> DataFrame:
             .groupBy("minute").agg(F.max("buy").alias("best_buy"), F.min("sell").alias("best_sell"))
             .select(start.alias("window_start"), (start + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
                     "best_buy", "best_sell"))
+
+
+def order_price_gaps(messages: DataFrame, fills: DataFrame) -> DataFrame:
+    """Each new order's price against that of the last trade before it, by the messages' own times.
+
+    The first delivered creation message of an order counts.  Trades at the very
+    time of an order do not come before it.  The three last columns are null for
+    orders before the first trade.
+    """
+    created = order_messages(messages).where(
+        "event = 'order_created' AND order_id IS NOT NULL AND price IS NOT NULL AND micros IS NOT NULL")
+    orders = created.groupBy("order_id").agg(F.min(F.struct(*DELIVERY, "micros", "price")).alias("_first")).select(
+        F.col("_first.micros").alias("micros"), F.lit(None).cast("decimal(38,0)").alias("trade"), "order_id",
+        F.col("_first.price").alias("price"))
+    trades = counted_fills(fills).select("micros", F.col("id").alias("trade"), F.lit(None).cast("string").alias("order_id"), "price")
+    # Orders have no trade number, and nulls sort first: they precede the trades of the same time.
+    latest = last_before(orders.unionByName(trades), ["micros", "trade", "order_id"],
+                         F.when(F.col("trade").isNotNull(), F.struct("micros", "price")))
+    return latest.where("trade IS NULL").select(
+        "order_id", F.timestamp_micros("micros").alias("ordered_at"), F.col("price").alias("order_price"),
+        F.timestamp_micros("latest.micros").alias("last_trade_at"), F.col("latest.price").alias("last_trade_price"),
+        (F.col("price") - F.col("latest.price")).alias("price_gap"))

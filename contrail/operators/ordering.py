@@ -37,3 +37,41 @@ def with_position(df: DataFrame, lead: str, then: Sequence[Column], lead_desc: b
     joined = numbered.join(offsets, numbered[lead].eqNullSafe(offsets["_pos_lead"]), "inner")
     return joined.select((F.col("_pos_offset") + F.col("_pos_rn")).cast("long").alias(name),
                          *[numbered[c] for c in df.columns])
+
+
+def sorted_parts(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, sorted over all tasks, with ``_part`` and ``_at``: the part of the order, and the place in it.
+
+    Parts follow each other in the order, nulls first, and are about equally
+    long whatever the values are, as ``order`` must make the order total.  The
+    rows are checkpointed before and after sorting, so they are computed once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint()
+
+
+def last_before(df: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
+    """The rows with ``latest``: the last non-null ``value`` of the rows before them in the order.
+
+    Each part of the order is worked on by itself; the last value of the parts
+    before it comes from a table with one row for each part.
+    """
+    rows = sorted_parts(df.withColumn("_value", value), order)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_part").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_at"))).alias("_last"))
+    carried = carried.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    own = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_latest", F.last("_value", ignorenulls=True).over(own)).join(carried, "_part")
+            .select(*df.columns, F.coalesce("_latest", "_carried").alias("latest")))
+
+
+def count_before(df: DataFrame, order: Sequence[str], marked: Column) -> DataFrame:
+    """The rows with ``marks``: how many rows up to and with them in the order are ``marked``."""
+    rows = sorted_parts(df.withColumn("_mark", F.coalesce(marked, F.lit(False)).cast("long")), order)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_part").agg(F.sum("_mark").alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried"))
+    own = Window.partitionBy("_part").orderBy("_at")
+    return (rows.withColumn("_own", F.sum("_mark").over(own)).join(carried, "_part")
+            .select(*df.columns, (F.col("_own") + F.col("_carried")).alias("marks")))

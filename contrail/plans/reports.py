@@ -15,6 +15,7 @@ from contrail.functions.text import integer_text
 from contrail.operators import airports as airport_ops
 from contrail.operators import book as book_ops
 from contrail.operators import cancellations as cancel_ops
+from contrail.operators import chains as chain_ops
 from contrail.operators import delays as delay_ops
 from contrail.operators import dimensions as dim_ops
 from contrail.operators import fills as fill_ops
@@ -345,3 +346,13 @@ def order_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def best_prices_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Highest live buy and lowest live sell price at the end of every minute."""
     return book_ops.best_prices(trade_messages(spark, root), read_table(spark, root, "fill_messages"))
+
+
+def order_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far the price of each new order lies from that of the last trade before it."""
+    return book_ops.order_price_gaps(trade_messages(spark, root), read_table(spark, root, "fill_messages"))
+
+
+def aircraft_delay_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive late departures of each aircraft."""
+    return chain_ops.delay_chains(flights(spark, root))

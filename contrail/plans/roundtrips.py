@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cancellations as cancel_ops
-from contrail.operators import history, lateness
+from contrail.operators import history, lateness, summaries
 from contrail.plans import jobs, reports
 from contrail.schemas import NESTED_AIRLINE
 from contrail.session import fresh_dir
@@ -120,3 +120,10 @@ def predict_late_departures(spark: SparkSession, root: str) -> DataFrame:
     flights, path = reports.flights(spark, root), fresh_dir(spark, "lateness")
     lateness.learn_lateness(flights.where("year = 2015")).write().save(path)
     return lateness.score_lateness(flights.where("year = 2016"), PipelineModel.load(path))
+
+
+def delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile delay over moving years, from stored monthly summaries."""
+    path = fresh_dir(spark, "delay-summaries")
+    summaries.delay_summaries(reports.flights(spark, root)).write.parquet(path)
+    return summaries.moving_quantiles(spark.read.parquet(path), {"median_delay": 0.5, "p90_delay": 0.9})
