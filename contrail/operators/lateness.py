@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.text import integer_text
+from contrail.session import stored_model
 
 SCHEDULE = ["month", "day", "day_of_week", "airline", "flight_number", "origin_airport",
             "destination_airport", "scheduled_departure", "scheduled_time", "distance"]
@@ -39,7 +40,8 @@ def learn_lateness(flights: DataFrame) -> PipelineModel:
     fit = LogisticRegression(featuresCol="_features", labelCol="_late", probabilityCol="_chance",
                              rawPredictionCol="_raw", predictionCol="_guess",
                              regParam=0.01, standardization=False, maxIter=50)
-    return Pipeline(stages=[hasher, fit]).fit(known.unionByName(blank))
+    model = Pipeline(stages=[hasher, fit]).fit(known.unionByName(blank))
+    return stored_model(flights.sparkSession, model, "lateness-model")
 
 
 def score_lateness(flights: DataFrame, model: PipelineModel) -> DataFrame:

@@ -60,6 +60,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/contrail/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_model(spark: SparkSession, model, label: str):
+    """A fitted model as read back from the shared folder, without its training summary.
+
+    The summary refers to the session, which cannot be sent to tasks once it has
+    observed a metric, so a model that keeps it can fail to score.
+    """
+    path = fresh_dir(spark, label)
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

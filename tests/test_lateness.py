@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from contrail.functions.text import integer_text
@@ -23,6 +24,7 @@ def test_next_year_is_predicted_better_than_by_the_share(spark):
 
 
 def test_without_flights_to_learn_from(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1))).collect()  # a session that has observed metrics
     flights = read_table(spark, f"{data_root()}/sf0.001", "flights")
     scored = score_lateness(flights, learn_lateness(flights.where("year = 1900")))
     assert scored.columns == [*SCHEDULE, "departure_delay", "late_probability"]
