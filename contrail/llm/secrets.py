@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.rows import stored
 from contrail.llm.text import free_name, whole_text
+from contrail.session import stored_model
 from contrail.sources.tables import read_table
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -142,7 +143,8 @@ def learn_secrets(findings: DataFrame, max_findings: int = 20_000, trees: int =
         if sample.where("label = 1").isEmpty():
             return None
         rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
+        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
+        return stored_model(findings.sparkSession, model, "secret-forest")
     finally:
         sample.unpersist()
 
