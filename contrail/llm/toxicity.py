@@ -51,7 +51,7 @@ _RUN = 24
 
 
 def _unspaced(run: str) -> bool:
-    return any(unicodedata.name(letter, "").startswith(_UNSPACED_NAMES) for letter in run)
+    return max(run, default="") >= "\u0e00" and any(unicodedata.name(letter, "").startswith(_UNSPACED_NAMES) for letter in run)
 
 
 def _every_start(parts: str) -> str:
@@ -94,7 +94,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     parts = pc.replace_substring_regex(coded.dictionary, r"[.!?;:](\s|\z)", "\n")
     parts = pc.replace_substring_regex(parts, rf"[^{LETTER}\n]+", " ")
     parts = pc.replace_substring(parts, "\n", " \n ")
-    several = pc.match_substring_regex(parts, rf"{LETTER}{{{_RUN + 1}}}|[{UNSPACED}]")
+    # Letters of scripts without spaces take at least three bytes each.
+    letters = pc.utf8_length(parts)
+    several = pc.or_(pc.greater(letters, _RUN), pc.greater_equal(pc.subtract(pc.binary_length(parts), letters), 2))
     parts = pc.replace_with_mask(parts, several, pa.array([_every_start(part) for part in parts.filter(several).to_pylist()],
                                                           parts.type))
     parts = pc.split_pattern(parts, " ")
@@ -180,21 +182,25 @@ def _lexicon(sample: DataFrame, max_entries: int, least_docs: int) -> dict[str,
     A longer beginning is listed too where its weight has the other sign.
     """
     runs = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(LETTER + "+"), F.lit(0)), F.lower))
-    unspaced = "[" + UNSPACED.replace("{", "{Is") + "]"
+    letters = "[" + UNSPACED.replace("{", "{Is") + "]"
+
+    def unspaced(run: Column) -> Column:
+        # These letters take at least three bytes each, which is quicker to see.
+        return (F.octet_length(run) >= F.length(run) + 2) & run.rlike(letters)
 
     def words(run: Column) -> Column:
         starts = F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.substring(run, i, F.lit(_LONGEST)))
-        return F.when((F.length(run) > _RUN) | run.rlike(unspaced), starts).otherwise(F.array(run))
+        return F.when((F.length(run) > _RUN) | unspaced(run), starts).otherwise(F.array(run))
 
     def beginnings(word: Column) -> Column:
-        least = F.when(word.rlike(unspaced), _SHORTEST_UNSPACED).otherwise(_SHORTEST)
+        least = F.when(unspaced(word), _SHORTEST_UNSPACED).otherwise(_SHORTEST)
         most = F.least(F.length(word) + 1, F.lit(_LONGEST))
         return F.when(most >= least, F.transform(
             F.sequence(least, F.greatest(least, most)), lambda n: F.substring(F.concat(word, F.lit(" ")), F.lit(1), n)))
 
     found = F.array_distinct(F.flatten(F.transform(runs, words)))
     pieces = F.array_distinct(F.flatten(F.array_compact(F.transform(F.filter(
-        found, lambda w: (F.length(w) >= _SHORTEST) | w.rlike(unspaced)), beginnings))))
+        found, lambda w: (F.length(w) >= _SHORTEST) | unspaced(w)), beginnings))))
     counted = (sample.select("label", F.explode(pieces).alias("piece")).groupBy("piece")
                .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("docs")))
     total = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
