@@ -36,6 +36,11 @@ def message_micros(v: Column) -> Column:
     return F.when(micros.between(TIME_RANGE[0] * 1_000_000, TIME_RANGE[1] * 1_000_000 + 999_999), micros)
 
 
+def message_times(messages: DataFrame) -> DataFrame:
+    """The time of every message of either feed as ``micros``, null where it has none."""
+    return _rows(messages, message_micros(F.col("_v")).alias("micros"))
+
+
 def fill_reports(messages: DataFrame) -> DataFrame:
     """Every message of the trade feed with its time; ``id`` is null unless it is a complete trade report."""
     v = F.col("_v")

@@ -156,6 +156,13 @@ def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
     return named.select("airline_code", "airline_name", "cancellation_reason", "cancelled")
 
 
+def delay_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of arrival delay per airline and cause, with each cause's share."""
+    named = dim_ops.lookup_name(delay_ops.delay_causes(flights(spark, root)), airlines_lookup(spark, root),
+                                "airline_code", "airline_name")
+    return named.select("airline_code", "airline_name", "cause", "flights", "minutes", "share")
+
+
 def trade_stats_by_event(spark: SparkSession, root: str) -> DataFrame:
     """Trade count, mean price and sales of every minute and kind of order event."""
     return trade_ops.event_window_stats(read_table(spark, root, "trade_messages"))

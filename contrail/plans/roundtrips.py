@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import cancellations as cancel_ops
-from contrail.operators import history, lateness, summaries
+from contrail.operators import counts, history, lateness, summaries
 from contrail.plans import jobs, reports
 from contrail.schemas import NESTED_AIRLINE
 from contrail.session import fresh_dir
@@ -115,6 +115,14 @@ def load_flight_history(spark: SparkSession, root: str) -> DataFrame:
     return history.flight_history(spark, path)
 
 
+def updated_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flight counts by month and by airline, brought up to date by each landed file in turn."""
+    path, lines = fresh_dir(spark, "flight-counts"), reports.flight_lines(spark, root)
+    for row in lines.select("file_name").distinct().orderBy("file_name").collect():
+        counts.update_flight_counts(lines.where(F.col("file_name").eqNullSafe(row.file_name)), path)
+    return counts.flight_counts(spark, path)
+
+
 def predict_late_departures(spark: SparkSession, root: str) -> DataFrame:
     """The flights of 2016 with their chance of a late start, by a stored model of 2015."""
     flights, path = reports.flights(spark, root), fresh_dir(spark, "lateness")
