@@ -22,13 +22,35 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose words must stand in this order, without gaps.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: Notices of which most words must stand together, in any order.
+#: Notices of which most words must stand together, in any order: the usual opening
+#: words, and the standard notices that the licenses ask to be put into source files.
 NOTICES = {
+    "apache-header": (
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+        "with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
     "apache-notice": "licensed under the apache license version 2 0",
     "bsd-notice": "redistribution and use in source and binary forms with or without modification",
+    "bsd-terms": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that "
+        "the following conditions are met redistributions of source code must retain the above copyright notice "
+        "this list of conditions and the following disclaimer"),
     "cc-notice": "licensed under a creative commons attribution license",
+    "gpl-header": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation either version 3 of the license or at your "
+        "option any later version"),
     "gpl-notice": "this work is licensed under the gnu general public license",
+    "isc-terms": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies"),
     "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit-terms": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation "
+        "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    "mpl-header": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was "
+        "not distributed with this file you can obtain one at http mozilla org mpl 2 0"),
 }
 
 
@@ -65,23 +87,28 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         need = -(-len(rare) * share // 100)
         index += [(word, label, words, need, share == 100 and label in phrases)
                   for word in rare[:len(rare) - need + 1]]
-    width = max(len(words) for _, words, _ in templates)
     prefixes = sorted({row[0] for row in index})
+    # The longest template that each of these words can announce, and the fewest words that can match it.
+    widths = {word: max(len(row[2]) for row in index if row[0] == word) for word in prefixes}
+    width_of = F.create_map(*[F.lit(x) for item in widths.items() for x in item])
+    shortest = min(row[3] for row in index)
     table = docs.sparkSession.createDataFrame(
         index, "word string, label string, template array<string>, need int, phrase boolean")
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), _words().alias("_w"))
-    rows = rows.withColumn("_hit", F.arrays_overlap("_w", F.array(*[F.lit(p) for p in prefixes])))
+    rows = rows.withColumn("_hit", (F.size("_w") >= shortest)
+                           & F.arrays_overlap("_w", F.array(*[F.lit(p) for p in prefixes])))
     places = F.filter(F.sequence(F.lit(0), F.size("_w") - 1), lambda i: F.get("_w", i).isin(prefixes))
 
     def around(i: Column) -> Column:
-        first = F.greatest(i - (width - 1), F.lit(0))
+        width = F.element_at(width_of, F.get("_w", i))
+        first = F.greatest(i - width + 1, F.lit(0))
         return F.struct(F.get("_w", i).alias("word"), i.alias("at"), first.alias("first"),
                         F.slice("_w", first + 1, i - first + width).alias("near"))
 
     rows = rows.select("doc_id", "_row", F.size("_w").cast("long").alias("n_words"),
                        F.explode_outer(F.when(F.col("_hit"), F.transform(places, around))).alias("_c"))
-    rows = rows.join(F.broadcast(table), F.col("_c.word") == F.col("word"), "left")
+    rows = rows.join(F.broadcast(table), (F.col("_c.word") == F.col("word")) & (F.col("n_words") >= F.col("need")), "left")
     length, at = F.size("template"), F.col("_c.at") - F.col("_c.first")
     starts = F.sequence(F.greatest(at - length + 1, F.lit(0)), at)
 

@@ -123,11 +123,10 @@ def fit(rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 4
     return model
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [passage_features(text.encode()).ravel() for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float32()))],
-                                         names=["label", "features"])
+def thinned_features(text: bytes, most: int) -> np.ndarray:
+    """The features of at most ``most`` passages, spread evenly over the text."""
+    rows = passage_features(text)
+    return rows[np.unique(np.linspace(0, len(rows) - 1, min(len(rows), most)).astype(int))]
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000,
@@ -135,16 +134,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000,
     """Fit on at most ``max_labelled`` labelled documents; None without labels.
 
     Passages beyond ``max_passages`` of a document are thinned evenly, for
-    fitting only.
+    fitting only, before they leave their task.  So the model is fitted on no
+    more than the product of the two bounds.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [thinned_features(text.encode(), max_passages).ravel() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float32()))],
+                                             names=["label", "features"])
+
     sample = labelled_sample(docs, labels, "quality", max_labelled).select("label", "text")
-    found = sample.mapInArrow(_features, "label int, features array<float>").toArrow()
+    found = sample.mapInArrow(run, "label int, features array<float>").toArrow()
     if not len(found):
         return None
-    bags = []
-    for row in found["features"].to_pylist():
-        bag = np.asarray(row, np.float64).reshape(-1, N_FEATURES)
-        bags.append(bag[np.unique(np.linspace(0, len(bag) - 1, min(len(bag), max_passages)).astype(int))])
+    bags = [np.asarray(row, np.float64).reshape(-1, N_FEATURES) for row in found["features"].to_pylist()]
     starts = np.cumsum([0, *map(len, bags[:-1])])
     return fit(np.concatenate(bags), starts, found["label"].to_numpy().astype(np.float64))
 

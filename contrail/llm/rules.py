@@ -40,19 +40,13 @@ class Condition:
 def _repeat_words() -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
-    ``_sorted`` holds one number per window, its hash in the high bits and its
-    place in the low ``_bits``, so equal windows are neighbours.
+    ``_sorted`` holds the hash and the place of every window, so equal windows are neighbours.
     """
-    low = F.col("_low")
-    high = F.bitwise_not(low)
-
     def repeated(x: Column, i: Column) -> Column:
-        before = F.get("_sorted", i - 1).bitwiseAND(high)
-        after = F.get("_sorted", i + 1).bitwiseAND(high)
-        own = x.bitwiseAND(high)
-        return F.coalesce(before == own, F.lit(False)) | F.coalesce(after == own, F.lit(False))
+        return (F.coalesce(F.get("_sorted", i - 1)["hash"] == x["hash"], F.lit(False))
+                | F.coalesce(F.get("_sorted", i + 1)["hash"] == x["hash"], F.lit(False)))
 
-    places = F.sort_array(F.transform(F.filter("_sorted", repeated), lambda x: x.bitwiseAND(low)))
+    places = F.sort_array(F.transform(F.filter("_sorted", repeated), lambda x: x["place"]))
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("words"))
     return F.aggregate(
         places, start,
@@ -83,10 +77,8 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
         removed_chars(F.col("_marks"), "[A-Z]").alias("_upper"),
         removed_chars(F.col("_marks"), "!").alias("_shout"), lines.alias("_lines"),
         "_windows", (F.size(F.array_distinct("_windows")) < F.size("_windows")).alias("_repeats"))
-    rows = rows.withColumn("_low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
     rows = rows.withColumn("_sorted", F.when(F.col("_repeats"), F.sort_array(F.transform(
-        "_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(F.col("_low")))
-        .bitwiseOR(i.cast("long"))))))
+        "_windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place"))))))
     rows = rows.select(
         *keep, "n_words", "word_chars", "n_symbols", "_upper", "_shout",
         F.size("_lines").cast("long").alias("_n_lines"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from contrail.llm import bpe, chat, licenses, rules, secrets
+from contrail.llm import bpe, chat, licenses, quality, rules, secrets
 
 TURN = "conv_id long, turn long, role string, text string, extra string"
 
@@ -59,6 +60,28 @@ def test_license_places(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_license_blocks_equal_all_windows(spark):
+    # Made-up templates and texts of few different words, so that many blocks come close to the threshold.
+    phrases, notices = {"p": "a b"}, {"n": "c d e f a", "long": "g c h d i e j f k a l b", "twice": "c c d d e"}
+    pick = random.Random(8)
+    texts = ["", "a", "c d e f", *[" ".join(pick.choices("aabbccdefghijklmnop", k=pick.randrange(1, 60))) for _ in range(150)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = set()
+    for number, text in enumerate(texts):
+        words = text.split()
+        for label, template in (phrases | notices).items():
+            own = template.split()
+            for start in range(len(words)):
+                block = words[start:start + len(own)]
+                held = len(set(block) & set(own))
+                if block == own if label in phrases else 100 * held >= 80 * len(set(own)):
+                    want.add((number, label, start, round(held / len(set(own)), 9)))
+    found = licenses.scan_licenses(docs, phrases, notices).collect()
+    assert {(r.doc_id, m.label, m.start, round(m.overlap, 9)) for r in found for m in r.matches} == want
+    assert {label for _, label, _, _ in want} == {"p", "n", "long", "twice"}
+    assert {r.doc_id: r.n_words for r in found} == {i: len(t.split()) for i, t in enumerate(texts)}
+
+
 def test_secrets_are_found_and_replaced(spark, no_docs):
     # Made-up credentials and harmless long words.
     keys = [f"{i * 7919:08x}" * 5 for i in range(1, 41)]
@@ -115,5 +138,24 @@ def test_statistics_equal_brute_force(spark, docs, no_docs, no_labels):
         lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (
             len(words), len(repeated), len(lines) - len(set(lines)))
+        assert (r.word_chars, r.n_symbols) == (sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
     assert rules.quality_rules(no_docs, no_labels).count() == 0
     assert rules.quality_rules(docs, no_labels).where("kept").count() > 0
+
+
+def test_rules_are_learned_and_applied(spark):
+    # Made-up texts: bad ones are full of symbols.
+    texts = [f"w{i} " + ("plain words only " * 20 if i % 2 else "odd #### $$ marks %% & " * 12) + " ".join(
+        f"x{i}n{j}" for j in range(80)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    got = {r.doc_id: r for r in rules.quality_rules(docs, labels).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if r.kept} == {i for i in got if i % 2}
+
+
+def test_quality_passages_are_thinned_evenly():
+    text = b"".join(bytes([97 + i]) * quality.PASSAGE for i in range(20))
+    rows, few = quality.passage_features(text), quality.thinned_features(text, 5)
+    assert (few == rows[[0, 4, 9, 14, 19]]).all()
+    assert (quality.thinned_features(text, 20) == rows).all() and len(quality.thinned_features(b"", 5)) == 1
