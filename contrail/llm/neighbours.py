@@ -207,11 +207,15 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, beam: int = 30
     members = _first(rows, ["vec"], ["vec_id"], count + 1)
     members = members.withColumn("node", F.min("vec_id").over(Window.partitionBy("vec"))).checkpoint()
     nodes = members.where("node = vec_id").select("node", "vec")
-    asked = rows.where(queries).join(nodes, "vec").select(
-        F.col("vec_id").alias("query"), F.col("vec").alias("target"), "node").checkpoint()
-    found = _walk(asked, nodes, neighbour_graph(nodes), max(beam, count + 1), steps)
-    results = (found.join(members.select("node", "vec_id"), "node").where("vec_id != query")
-               .select(F.col("query").alias("query_id"), "vec_id", F.col("d").alias("score")))
+    asked = rows.where(queries).join(nodes, "vec").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
+    # Equal queries share one walk, and what it finds is cut before it is handed to each of them.
+    starts = asked.select("node").distinct().join(nodes, "node").select(
+        F.col("node").alias("query"), F.col("vec").alias("target"), "node")
+    found = _walk(starts, nodes, neighbour_graph(nodes), max(beam, count + 1), steps)
+    near = _first(found.join(members.select("node", "vec_id"), "node").select("query", "vec_id", "d"),
+                  ["query"], ["d", "vec_id"], count + 1)
+    results = (asked.join(near.withColumnRenamed("query", "node"), "node").where("vec_id != query_id")
+               .select("query_id", "vec_id", F.col("d").alias("score")))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (results.withColumn("rank", place).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

@@ -68,6 +68,8 @@ def test_nearest_vectors(spark):
         total += 10
     assert hits / total >= 0.95
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0] == list(range(1500, 1510))
+    # An equal query has the same neighbours but for itself.
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 1500] == [0, *range(1501, 1510)]
     assert neighbours.nearest(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
