@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from contrail.operators import counts as count_ops
 from contrail.operators.counts import changed_flights, flight_counts, update_flight_counts
 from contrail.operators.history import flight_history, load_flights
+from contrail.plans.roundtrips import MOST_LOADS, updated_flight_counts
 from contrail.session import fresh_dir
 
 
@@ -54,3 +56,17 @@ def test_unfinished_load_does_not_count(spark):
     update_flight_counts(lines, path)
     assert {tuple(r) for r in flight_counts(spark, path).collect()} == {
         ("arrivals", 1, None, "BBB", 1, 0), ("cancellations", None, "QQ", "AAA", 1, 0)}
+
+
+def test_a_backlog_of_many_files_takes_few_loads(spark, scratch, monkeypatch):
+    pick = random.Random(7)
+    rows = [(None if f == 30 else f"{f:02d}.csv", i, _line(pick)) for f in range(31) for i in range(1, 9)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    lines.write.parquet(f"{scratch}/flight_lines.parquet")
+    loads, load = [], count_ops.update_flight_counts
+    monkeypatch.setattr(count_ops, "update_flight_counts", lambda part, path: (loads.append(part.count()), load(part, path)))
+    got = updated_flight_counts(spark, scratch)
+    history = fresh_dir(spark, "history-test")
+    load_flights(lines, history)
+    assert {tuple(r) for r in got.collect()} == _recount(flight_history(spark, history).collect())
+    assert len(loads) == MOST_LOADS and sum(loads) == len(rows)
