@@ -43,7 +43,9 @@ PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 WHOLE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
+#: Ids that are spelled out at a time.
+SLICE_IDS = 1_000_000
 #: Words that a task remembers before it starts its memory anew.
 KNOWN_WORDS = 2_000_000
 
@@ -102,14 +104,19 @@ def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(real), counts
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts hold about ``BLOCK_BYTES``; a longer text stands alone."""
-    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+def _slices(batch: pa.RecordBatch, lengths: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``lengths`` add up to about ``most``; a longer row stands alone.
+
+    Memory of the run before is given back first, since several Python workers
+    of one executor hold theirs at the same time.
+    """
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
         base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + most, side="right")))
         yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
@@ -140,7 +147,7 @@ def _to_blocks(parts: int, schema: pa.Schema):
         task = TaskContext.get().partitionId()
         number = 0
         for batch in batches:
-            for rows in _slices(batch):
+            for rows in _slices(batch, pc.binary_length(batch.column("text")), BLOCK_BYTES):
                 block = _block(rows, parts)
                 keys = block.pop("keys").to_pylist()
                 yield pa.RecordBatch.from_pylist(
@@ -202,6 +209,7 @@ def _assemble(key: str, schema: pa.Schema):
             lists = pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), flat)
             out.append(pa.Table.from_arrays(
                 [pa.array(block["keys"], schema.field(key).type), lists], schema=schema))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(out) if out else schema.empty_table()
     return run
 
@@ -247,29 +255,33 @@ def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame
     out_type = T.StructType([*encoded.select(key, "ids").schema, T.StructField("bytes", T.BinaryType())])
     schema = to_arrow_schema(out_type)
 
+    def spelled(batch: pa.RecordBatch, tokens: pa.Array) -> pa.RecordBatch:
+        ids = batch.column("ids")
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int64)),
+                                              tokens.take(pc.list_flatten(ids)))
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
+        joined = pc.if_else(ids.is_null(), pa.scalar(None, joined.type), joined)
+        return pa.RecordBatch.from_arrays([batch.column(0), ids, joined.cast(pa.binary())], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _token_bytes(table.value)
         for batch in batches:
-            ids = batch.column("ids")
-            spelled = pa.LargeListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(
-                    zero_copy_only=False))]).astype(np.int64)), tokens.take(pc.list_flatten(ids)))
-            joined = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
-            joined = pc.if_else(ids.is_null(), pa.scalar(None, joined.type), joined)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), ids, joined.cast(pa.binary())], schema=schema)
+            for rows in _slices(batch, pc.list_value_length(batch.column("ids")), SLICE_IDS):
+                yield spelled(rows, tokens)
 
     return encoded.select(key, "ids").mapInArrow(run, out_type)
 
 
 def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [np.asarray(row.values, "<u4").tobytes() for row in batch.column("ids")]
+        ids = batch.column("ids")
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
-            pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-            pa.array([hashlib.sha256(b).hexdigest() for b in batch.column("bytes").to_pylist()])],
+            batch.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()),
+            pa.array([hashlib.sha256(np.asarray(row.values, "<u4").tobytes()).hexdigest() for row in ids], pa.string()),
+            pa.array([hashlib.sha256(b.as_buffer()).hexdigest() for b in batch.column("bytes")], pa.string())],
             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        pa.default_memory_pool().release_unused()
 
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,6 +50,15 @@ def test_ids_equal_direct_encoding_and_decode(docs, no_docs, rank_file):
     assert bpe.encode(no_docs, rank_file).count() == 0
 
 
+def test_large_batches_are_cut_into_bounded_runs_of_rows():
+    lengths = [3, None, 4, 0, 25, 1, 9, 9, None]
+    batch = bpe.pa.RecordBatch.from_pydict({"row": list(range(len(lengths)))})
+    runs = [r.column("row").to_pylist() for r in bpe._slices(batch, bpe.pa.array(lengths, bpe.pa.int32()), 10)]
+    assert [i for run in runs for i in run] == list(range(len(lengths)))
+    assert all(len(run) == 1 or sum(lengths[i] or 0 for i in run) <= 10 for run in runs)
+    assert len(runs) == 4
+
+
 def test_license_places(spark, no_docs):
     rows = [(1, "The MIT license. mit-license; license mit"), (2, None), (3, "Apache"),
             (4, "Licensed under the Apache License, Version 2")]
