@@ -6,6 +6,8 @@ and the positions where they stand.  The words of all blocks meet by hash, are
 encoded once each and go back to their blocks, where the positions put the ids
 in order.  Words, positions and ids travel as compressed columns, one row for
 each block or part of a block, which keeps the shuffles smaller than the texts.
+A block is shuffled once and read from there twice: for its words and, when their
+ids are known, for its positions.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.llm.text import whole_text
-from contrail.session import ensure_checkpoint_dir
 from contrail.sources.tables import read_table
 
 #: Characters of the Unicode property White_Space.
@@ -141,6 +142,15 @@ def _block(batch: pa.RecordBatch, parts: int) -> dict:
             "part_of": _pack(part), "parts": rows}
 
 
+def _block_id(task: int, number: int, block: dict) -> bytes:
+    """An id that changes with a block's words, so that ids can only meet the words they were made for."""
+    told = hashlib.sha256(b"%d %d " % (task, number) + block["part_of"])
+    for row in block["parts"]:
+        told.update(row["lengths"])
+        told.update(row["letters"])
+    return told.digest()
+
+
 def _to_blocks(parts: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -151,11 +161,22 @@ def _to_blocks(parts: int, schema: pa.Schema):
                 block = _block(rows, parts)
                 keys = block.pop("keys").to_pylist()
                 yield pa.RecordBatch.from_pylist(
-                    [{"block": (task << 32) + number, "keys": keys, **block}], schema=schema)
+                    [{"block": _block_id(task, number, block), "keys": keys, **block}], schema=schema)
                 number += 1
     return run
 
 
+def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part of each block's words."""
+    for batch in batches:
+        parts = batch.column("parts")
+        rows = pc.list_flatten(parts)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("block").take(pc.list_parent_indices(parts)),
+             *[pc.struct_field(rows, name) for name in ("part", "lengths", "letters")]],
+            names=["block", "part", "lengths", "letters"])
+
+
 def _encode_words(table, pattern: str, schema: pa.Schema):
     """Ids of each row's words; a word that came before is not encoded again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +215,9 @@ def _assemble(key: str, schema: pa.Schema):
     def run(blocks: pa.Table, words: pa.Table) -> pa.Table:
         out = []
         parts = sorted(words.to_pylist(), key=lambda row: row["part"])
-        for block in blocks.to_pylist():
+        for block in blocks.drop_columns("parts").to_pylist():
+            if len(parts) != len(np.unique(_unpack(block["part_of"]))):
+                raise RuntimeError("the texts changed while they were encoded; store them first")
             lengths = np.concatenate([np.zeros(0, np.int64), *[_unpack(p["n_ids"]) for p in parts]])
             ids = np.concatenate([np.zeros(0, np.uint32), *[_unpack(p["ids"]) for p in parts]])
             starts = np.cumsum(lengths) - lengths
@@ -223,23 +246,25 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame:
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     with open(rank_file, "rb") as lines:
         table = spark.sparkContext.broadcast(lines.read())
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("key"), whole_text().alias("text"))
     key_type = rows.schema["key"].dataType
     part_type = T.StructType().add("part", "integer").add("lengths", "binary").add("letters", "binary")
-    block_type = (T.StructType().add("block", "long").add("keys", T.ArrayType(key_type))
+    block_type = (T.StructType().add("block", "binary").add("keys", T.ArrayType(key_type))
                   .add("counts", "binary").add("positions", "binary").add("part_of", "binary")
                   .add("parts", T.ArrayType(part_type)))
-    blocks = rows.mapInArrow(_to_blocks(parts, to_arrow_schema(block_type)), block_type).checkpoint()
-    word_type = (T.StructType().add("block", "long").add("part", "integer").add("n_ids", "binary")
+    blocks = rows.mapInArrow(_to_blocks(parts, to_arrow_schema(block_type)), block_type)
+    # Both uses below take whole rows: if one took fewer columns, Spark would shuffle the blocks twice.
+    blocks = blocks.repartition(parts, "block")
+    word_type = (T.StructType().add("block", "binary").add("part", "integer").add("n_ids", "binary")
                  .add("ids", "binary"))
-    words = (blocks.select("block", F.inline("parts")).repartition(parts, "part")
+    words = (blocks.mapInArrow(_words_of_blocks, "block binary, part int, lengths binary, letters binary")
+             .repartition(parts, "part")
              .mapInArrow(_encode_words(table, r"(?s).+", to_arrow_schema(word_type)), word_type))
     out_type = T.StructType().add(key, key_type).add("ids", T.ArrayType(T.IntegerType()))
-    return (blocks.drop("parts").groupBy("block").cogroup(words.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(_assemble(key, to_arrow_schema(out_type)), out_type))
 
 

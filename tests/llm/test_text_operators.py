@@ -50,6 +50,23 @@ def test_ids_equal_direct_encoding_and_decode(docs, no_docs, rank_file):
     assert bpe.encode(no_docs, rank_file).count() == 0
 
 
+def test_blocks_of_texts_are_stored_once_while_they_are_encoded(spark, rank_file):
+    encoded = bpe.encode(spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id long, text string"), rank_file)
+    assert {r.doc_id: len(r.ids) > 0 for r in encoded.collect()} == {1: True, 2: True}
+    plan = encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_ids_of_other_words_are_refused():
+    block = bpe._block(bpe.pa.RecordBatch.from_pydict({"key": [1], "text": ["one two"]}), 1)
+    keys = block.pop("keys").to_pylist()
+    blocks = bpe.pa.Table.from_pylist([{"block": b"1", "keys": keys, **block}])
+    schema = bpe.pa.schema([("doc_id", bpe.pa.int64()), ("ids", bpe.pa.list_(bpe.pa.int32()))])
+    words = bpe.pa.table({"block": [], "part": [], "n_ids": [], "ids": []})
+    with pytest.raises(RuntimeError, match="changed"):
+        bpe._assemble("doc_id", schema)(blocks, words)
+
+
 def test_large_batches_are_cut_into_bounded_runs_of_rows():
     lengths = [3, None, 4, 0, 25, 1, 9, 9, None]
     batch = bpe.pa.RecordBatch.from_pydict({"row": list(range(len(lengths)))})
