aircraft_delay_chains: move each flight once to find delay chains

Symptom: finding the delay chains of 2.01 million flights (54 MB) wrote and read 198 MB of shuffle data.
Evidence: all flights were shuffled three times: to drop repeated rows (71 MB), to sort them (75 MB), and to count within the parts they had just been sorted into (36 MB).
Fix: equal rows meet in the sort, so they are dropped there; the count comes from the places of the sorted rows; flights in time travel without delay and hashes.
Effect: at 1 GB of input CPU 565 -> 639 s, shuffle 1.98 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 2499 -> 2124 s, shuffle 11.79 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 694 -> 515 s, shuffle 1.98 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -17,6 +17,8 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     no chain; repeated rows count once.  At equal times, flights that are not
     late come first.  A chain is a group of late flights with equally many
     flights in time before them, so one aircraft may have nearly all rows.
+    Flights in time only part the chains, so their delays and hashes are left
+    out; as nulls, they also sort first.
     """
     date = F.format_string("%04d-%02d-%02d", "year", "month", "day").try_cast("date")
     every = [F.col(c) for c in flights.columns]
@@ -24,10 +26,11 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     row = [F.xxhash64(F.lit(seed), *every, *[c.isNull() for c in every]) for seed in (1, 2)]
     known = (flights.select("tail_number", date.alias("date"), F.col("scheduled_departure").alias("departure"),
                             integer_text("departure_delay").alias("delay"), row[0].alias("_h1"), row[1].alias("_h2"))
-             .where("date IS NOT NULL AND tail_number != '' AND delay IS NOT NULL").distinct()
-             .withColumn("late", F.col("delay") >= LATE_MINUTES))
-    order = ["tail_number", "date", "departure", "late", "delay", "_h1", "_h2"]
-    counted = count_before(known, order, ~F.col("late")).where("late")
+             .where("date IS NOT NULL AND tail_number != '' AND delay IS NOT NULL"))
+    late = F.col("delay") >= LATE_MINUTES
+    marked = known.select("tail_number", "date", "departure",
+                          *[F.when(late, F.col(c)).alias(c) for c in ("delay", "_h1", "_h2")])
+    counted = count_before(marked, marked.columns, F.col("delay").isNull(), once=True, with_marked=False)
     flight = F.struct("date", "departure")
     return (counted.groupBy("tail_number", "marks")
             .agg(F.min(flight).alias("_first"), F.max(flight).alias("_last"), F.count(F.lit(1)).alias("late_flights"),

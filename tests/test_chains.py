@@ -57,6 +57,19 @@ def test_values_are_carried_over_long_gaps(spark):
     assert all(r.marks == (r.id + 993) // 1000 for r in counted.collect())
 
 
+def test_equal_rows_count_once_when_asked(spark):
+    rows = spark.range(3000).selectExpr("id DIV 3 AS id", "if(id DIV 3 % 5 = 0, NULL, 'x') AS name").repartition(8)
+    for once, copies in ((True, 1), (False, 3)):
+        got = count_before(rows, ["id", "name"], F.col("name").isNull(), once=once, with_marked=False).collect()
+        assert sorted(map(tuple, got)) == sorted([(i, "x", (i // 5 + 1) * copies) for i in range(1000) if i % 5] * copies)
+
+
+def test_sorted_rows_are_counted_where_they_are(spark):
+    counted = count_before(spark.range(5000), ["id"], F.col("id") % 1000 == 7)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the sums of the parts
+
+
 def test_gaps_equal_a_search_for_the_last_trade(spark):
     orders, trades = random_feeds(9)
     first: dict = {}
