@@ -61,7 +61,8 @@ def order_states(messages: DataFrame, fills: DataFrame) -> DataFrame:
         (event == "order_deleted").alias("deleted"), F.when(priced, rank).alias("priced"))
     return (orders.unionByName(_fill_changes(fills), allowMissingColumns=True).groupBy("order_id", "minute")
             .agg(F.min("created").alias("created"), F.max("deleted").alias("deleted"),
-                 F.max("priced").alias("priced"), F.sum("executed").alias("executed")))
+                 F.max("priced").alias("priced"), F.sum("executed").alias("executed"))
+            .select("order_id", "minute", "created", "deleted", "priced.price", "priced.buys", "executed"))
 
 
 def live_orders(states: DataFrame) -> DataFrame:
@@ -70,10 +71,12 @@ def live_orders(states: DataFrame) -> DataFrame:
     running = states.where("order_id IS NOT NULL").select(
         F.col("minute").alias("start"), F.lead("minute", 1, 2**LEVELS).over(order).alias("stop"),
         F.min("created").over(order).alias("created"), F.max("deleted").over(order).alias("deleted"),
-        F.max("priced").over(order).alias("priced"), F.coalesce(F.sum("executed").over(order), F.lit(0.0)).alias("executed"))
-    live = (F.col("created").isNotNull() & ~F.coalesce("deleted", F.lit(False)) & F.col("priced").isNotNull()
+        # A later minute's price is the later one, so no time has to come along.
+        *[F.last(c, ignorenulls=True).over(order).alias(c) for c in ("price", "buys")],
+        F.coalesce(F.sum("executed").over(order), F.lit(0.0)).alias("executed"))
+    live = (F.col("created").isNotNull() & ~F.coalesce("deleted", F.lit(False)) & F.col("price").isNotNull()
             & (F.col("executed") <= F.col("created.amount") - AMOUNT_TOLERANCE))
-    return running.where(live).select("start", "stop", "priced.price", "priced.buys")
+    return running.where(live).select("start", "stop", "price", "buys")
 
 
 def _spans(start: str, stop: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail.functions.messages import parse_message
-from contrail.operators.book import best_prices
+from contrail.operators.book import best_prices, live_orders
 from contrail.operators.fills import counted_fills, order_outcomes, trade_bars
 from contrail.sources.tables import read_table
 from tests.feeds import START, fields, micros_of, number, order, random_feeds, table, trade
@@ -62,6 +62,15 @@ def test_a_long_lived_order_stays_in_the_book(spark):
     assert [r.best_buy for r in got] == [50.0] * hours + [1.0] * 3
 
 
+def test_an_order_keeps_its_last_price_until_it_is_deleted(spark):
+    created = (1, 0, 0, 2.0)
+    rows = [("1", 5, created, False, 10.0, True, None), ("1", 7, None, False, None, None, 1.0), ("1", 8, None, False, 9.0, False, None),
+            ("1", 9, None, True, None, None, None), ("2", 5, None, False, 3.0, True, None), (None, 6, None, None, None, None, None)]
+    states = spark.createDataFrame(rows, "order_id string, minute long, created struct<ts:int,partition:int,offset:int,amount:double>, "
+                                         "deleted boolean, price double, buys boolean, executed double")
+    assert sorted(map(tuple, live_orders(states).collect())) == [(5, 7, 10.0, True), (7, 8, 10.0, True), (8, 9, 9.0, False)]
+
+
 def test_outcomes_equal_brute_force(spark):
     orders, trades = random_feeds(3)
     feeds = [[(i, *found) for i, value in enumerate(feed) if (found := fields(value))] for feed in (orders, trades)]
